@@ -1,0 +1,131 @@
+"""Ordered scans over trajectories, split into time segments.
+
+The hourly and daily passes compare each row of a subscriber's trajectory
+with its neighbours in time order. A plain window partitioned by subscriber
+puts a whole trajectory in one task; one machine number can hold a large
+share of all pings, and window partitions are never split by adaptive
+execution. Here each trajectory is cut into segments of ``split_seconds`` of
+``enter_time``, so a task holds at most one segment. Every segment is scanned
+locally; what a segment needs from its predecessors (the last row, the start
+of the run still open) comes from a small per-segment summary, scanned over
+segments and joined back on the segment key. The big side of that join is
+already partitioned by the segment key, so the rows are shuffled only once.
+
+The order columns must start with the time column, so that segments follow
+each other in the same order as rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+SEGMENT = "_segment"
+DEFAULT_SPLIT_SECONDS = 900
+
+
+def add_segment(df: DataFrame, time_col: str, split_seconds: int) -> DataFrame:
+    """Add the segment number ``floor(time / split_seconds)``."""
+    return df.withColumn(SEGMENT, F.floor(F.col(time_col) / F.lit(split_seconds)).cast("bigint"))
+
+
+def _order_struct(order_cols: Sequence[str]) -> Column:
+    return F.struct(*[F.col(c) for c in order_cols])
+
+
+def change_point_flags(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                       time_col: str = "enter_time", area_col: str = "area_id",
+                       split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
+    """Flag change points in ``_keep``.
+
+    Within each group, in ``order_cols`` order (ascending, nulls first), a row
+    is a change point when it is the first row, or when both its time and its
+    area differ from those of the previous row (the previous input row, not
+    the previous kept row). The result keeps all rows and carries the
+    segment column for later scans on the same partitioning.
+    """
+    keys = [*group_cols, SEGMENT]
+    rows = add_segment(df, time_col, split_seconds).repartition(*keys)
+
+    # Last row of every segment, handed to the next non-empty segment.
+    tails = rows.groupBy(*keys).agg(F.max(_order_struct(order_cols)).alias("_tail"))
+    by_segment = Window.partitionBy(*group_cols).orderBy(SEGMENT)
+    carry = tails.select(*keys, F.lag("_tail").over(by_segment).alias("_carry"))
+
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    local = (rows.withColumn("_prev_t", F.lag(time_col).over(w))
+             .withColumn("_prev_a", F.lag(area_col).over(w)))
+    joined = local.join(carry, keys, "left")
+
+    first_in_segment = F.col("_prev_t").isNull()
+    prev_t = F.when(first_in_segment, F.col(f"_carry.{time_col}")).otherwise(F.col("_prev_t"))
+    prev_a = F.when(first_in_segment, F.col(f"_carry.{area_col}")).otherwise(F.col("_prev_a"))
+    keep = prev_t.isNull() | ((F.col(time_col) != prev_t) & (F.col(area_col) != prev_a))
+    return joined.withColumn("_keep", F.coalesce(keep, F.lit(False))).drop("_prev_t", "_prev_a", "_carry")
+
+
+def run_context(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                time_col: str = "enter_time", area_col: str = "area_id") -> DataFrame:
+    """Add neighbour and run columns to rows that already carry a segment.
+
+    Adds ``prev_area`` (area of the previous row), ``next_area`` and
+    ``next_time`` (of the next row), and ``run_start``: the time of the first
+    row of the maximal run of equal areas that the row belongs to. Rows must
+    have distinct, increasing times in order within a group (change points
+    do), so the latest run start seen so far is a running maximum.
+    """
+    keys = [*group_cols, SEGMENT]
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    upto_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t, a = F.col(time_col), F.col(area_col)
+
+    local = (df.withColumn("_lag_a", F.lag(area_col).over(w))
+             .withColumn("_lead_a", F.lead(area_col).over(w))
+             .withColumn("_lead_t", F.lead(time_col).over(w))
+             .withColumn("_pos", F.row_number().over(w)))
+    # Run starts that can be decided inside the segment (not its first row).
+    inner_start = F.when((F.col("_pos") > 1) & (F.col("_lag_a") != a), t)
+    local = local.withColumn("_inner_start", F.max(inner_start).over(upto_here))
+
+    summary = local.groupBy(*keys).agg(
+        F.min(_order_struct(order_cols)).alias("_head"),
+        F.max(_order_struct(order_cols)).alias("_tail"),
+        F.max(F.struct(*[F.col(c) for c in order_cols], F.col("_inner_start").alias("_s")))
+        .alias("_tail_ext"),
+    )
+    by_segment = Window.partitionBy(*group_cols).orderBy(SEGMENT)
+    before = by_segment.rowsBetween(Window.unboundedPreceding, -1)
+    summary = (summary
+               .withColumn("_prev_tail_a", F.lag(f"_tail.{area_col}").over(by_segment))
+               .withColumn("_next_head", F.lead("_head").over(by_segment)))
+    head_starts = F.col("_prev_tail_a").isNull() | (F.col("_prev_tail_a") != F.col(f"_head.{area_col}"))
+    summary = summary.withColumn("_head_starts", head_starts)
+    # Latest run start of the segment as seen from its last row.
+    seg_last_start = F.coalesce(F.col("_tail_ext._s"),
+                                F.when(F.col("_head_starts"), F.col(f"_head.{time_col}")))
+    summary = summary.withColumn("_seg_last_start", seg_last_start)
+    summary = summary.withColumn("_carry_start", F.max("_seg_last_start").over(before))
+    summary = summary.select(
+        *keys, "_prev_tail_a", "_head_starts", F.col(f"_head.{time_col}").alias("_head_t"),
+        "_carry_start",
+        F.col(f"_next_head.{area_col}").alias("_next_head_a"),
+        F.col(f"_next_head.{time_col}").alias("_next_head_t"),
+    )
+
+    joined = local.join(summary, keys, "left")
+    first = F.col("_pos") == 1
+    last = F.col("_lead_t").isNull()
+    prev_area = F.when(first, F.col("_prev_tail_a")).otherwise(F.col("_lag_a"))
+    next_area = F.when(last, F.col("_next_head_a")).otherwise(F.col("_lead_a"))
+    next_time = F.when(last, F.col("_next_head_t")).otherwise(F.col("_lead_t"))
+    open_run_start = F.when(F.col("_head_starts"), F.col("_head_t")).otherwise(F.col("_carry_start"))
+    run_start = F.coalesce(F.col("_inner_start"), open_run_start)
+    return (joined
+            .withColumn("prev_area", prev_area)
+            .withColumn("next_area", next_area)
+            .withColumn("next_time", next_time)
+            .withColumn("run_start", run_start)
+            .drop("_lag_a", "_lead_a", "_lead_t", "_pos", "_inner_start", "_prev_tail_a",
+                  "_head_starts", "_head_t", "_carry_start", "_next_head_a", "_next_head_t"))
