@@ -35,16 +35,16 @@ def _order_struct(order_cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_cols])
 
 
-def change_point_flags(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                       time_col: str = "enter_time", area_col: str = "area_id",
-                       split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
-    """Flag change points in ``_keep``.
-
-    Within each group, in ``order_cols`` order (ascending, nulls first), a row
-    is a change point when it is the first row, or when both its time and its
-    area differ from those of the previous row (the previous input row, not
-    the previous kept row). The result keeps all rows and carries the
-    segment column for later scans on the same partitioning.
+def segmented_lag(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                  time_col: str, value_cols: Sequence[str],
+                  split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
+    """Add ``prev_<c>`` for each value column: its value on the previous row.
+
+    The previous row is taken in ``order_cols`` order (ascending, nulls first)
+    within the group; the first row of a group gets nulls. Value columns must
+    be among the order columns, so the last row of a segment is the maximum
+    of the order struct. The result carries the segment column and stays
+    partitioned by (group, segment).
     """
     keys = [*group_cols, SEGMENT]
     rows = add_segment(df, time_col, split_seconds).repartition(*keys)
@@ -55,15 +55,33 @@ def change_point_flags(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     carry = tails.select(*keys, F.lag("_tail").over(by_segment).alias("_carry"))
 
     w = Window.partitionBy(*keys).orderBy(*order_cols)
-    local = (rows.withColumn("_prev_t", F.lag(time_col).over(w))
-             .withColumn("_prev_a", F.lag(area_col).over(w)))
+    local = rows.withColumn("_pos", F.row_number().over(w))
+    for c in value_cols:
+        local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
     joined = local.join(carry, keys, "left")
+    first_in_segment = F.col("_pos") == 1
+    for c in value_cols:
+        joined = joined.withColumn(
+            f"prev_{c}", F.when(first_in_segment, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")))
+    return joined.drop("_pos", "_carry", *[f"_lag_{c}" for c in value_cols])
+
 
-    first_in_segment = F.col("_prev_t").isNull()
-    prev_t = F.when(first_in_segment, F.col(f"_carry.{time_col}")).otherwise(F.col("_prev_t"))
-    prev_a = F.when(first_in_segment, F.col(f"_carry.{area_col}")).otherwise(F.col("_prev_a"))
+def change_point_flags(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                       time_col: str = "enter_time", area_col: str = "area_id",
+                       split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
+    """Flag change points in ``_keep``.
+
+    Within each group, in ``order_cols`` order (ascending, nulls first), a row
+    is a change point when it is the first row, or when both its time and its
+    area differ from those of the previous row (the previous input row, not
+    the previous kept row). The result keeps all rows and carries the
+    segment column for later scans on the same partitioning.
+    """
+    lagged = segmented_lag(df, group_cols, order_cols, time_col, [time_col, area_col], split_seconds)
+    prev_t, prev_a = F.col(f"prev_{time_col}"), F.col(f"prev_{area_col}")
     keep = prev_t.isNull() | ((F.col(time_col) != prev_t) & (F.col(area_col) != prev_a))
-    return joined.withColumn("_keep", F.coalesce(keep, F.lit(False))).drop("_prev_t", "_prev_a", "_carry")
+    return lagged.withColumn("_keep", F.coalesce(keep, F.lit(False))).drop(
+        f"prev_{time_col}", f"prev_{area_col}")
 
 
 def run_context(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],

@@ -91,19 +91,14 @@ def heavy_subscribers_approx(spark: SparkSession, data_dir: str, threshold: floa
 def denylist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings the denylist removes, per denylisted number, with their share of all pings.
 
-    One aggregate counts every ping under its denylisted number, or under a
-    single null key for all other pings. A full join with the skip list keeps
-    numbers without pings, and the grand total is summed over that short
-    result (one row per denylisted number, plus one).
+    Pings of listed numbers are counted after a semi join with the (checked,
+    broadcast) list; the grand total is a scalar subquery.
     """
     skip = tables.read_skip_subscribers(spark, data_dir).select("msisdn", "added_on")
-    ids = validate.denylist_ids(tables.read_skip_subscribers(spark, data_dir)).withColumn("_denied", F.lit(True))
+    ids = validate.denylist_ids(tables.read_skip_subscribers(spark, data_dir))
     pings = tables.read_pings(spark, data_dir).select("msisdn")
-    per_key = pings.join(ids, "msisdn", "left") \
-        .groupBy(F.when(F.col("_denied"), F.col("msisdn")).alias("_key")) \
-        .agg(F.count(F.lit(1)).alias("_n"))
-    combined = skip.join(per_key, skip["msisdn"].eqNullSafe(per_key["_key"]), "full_outer")
-    combined = combined.withColumn("_total", F.sum("_n").over(Window.partitionBy(F.lit(0))))
+    hits = pings.join(ids, "msisdn", "left_semi").groupBy("msisdn").agg(F.count(F.lit(1)).alias("_n"))
+    total = pings.agg(F.count(F.lit(1))).scalar()
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
-    return combined.where(F.col("msisdn").isNotNull()).select(
-        "msisdn", "added_on", n.alias("pings"), (n / F.col("_total")).alias("share"))
+    return skip.join(hits, "msisdn", "left").select(
+        "msisdn", "added_on", n.alias("pings"), (n / total).alias("share"))
