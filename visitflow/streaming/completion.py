@@ -1,0 +1,141 @@
+"""Stream processing that emits a period's result once the period is complete.
+
+Valid, tagged pings of every micro-batch are kept as state: written under
+``state/rows/batch_id=N`` (replacing any earlier attempt of the same batch,
+so a replayed batch is harmless), with one marker per filed hour seen. A
+period (an hour, or a day of hours) is complete when the stream has seen a
+filed hour at least ``lateness_hours`` later than its end, or when the input
+is exhausted. A complete period is computed from all its state rows,
+whatever batches they came in, and its output partition is written with
+overwrite, so emitting again after a restart or a very late row replaces
+the partition instead of duplicating it. Nothing is dropped for lateness.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from visitflow.operators import lookup, validate
+from visitflow.sinks import fs
+
+TAGGED_DDL = ("msisdn STRING, enter_time BIGINT, county_code STRING, cell_key STRING, prov_code STRING, "
+              "area_id STRING, batch_id STRING, day_id STRING, hour_id STRING")
+
+
+def hour_ordinal(day_id: str, hour_id: str) -> int | None:
+    """Hours since the epoch for a (day_id, hour_id) partition, None if malformed."""
+    try:
+        day = dt.datetime.strptime(day_id, "%Y%m%d")
+        return int(day.replace(tzinfo=dt.timezone.utc).timestamp()) // 3600 + int(hour_id)
+    except (ValueError, TypeError):
+        return None
+
+
+class PeriodCompleter:
+    """Keep tagged pings as state and emit whole periods through ``emit``.
+
+    ``period_of`` maps a filed hour to its period key (a tuple of strings) and
+    ``period_end`` gives the ordinal of the period's last hour. ``emit(rows,
+    periods)`` receives the state rows of the given periods and writes them.
+    """
+
+    def __init__(self, spark: SparkSession, config_lines: DataFrame, skip: DataFrame, state_dir: str,
+                 period_of: Callable[[str, str], tuple[str, ...]],
+                 period_end: Callable[[tuple[str, ...]], int | None],
+                 emit: Callable[[DataFrame, list[tuple[str, ...]]], None],
+                 lateness_hours: int = 2):
+        self.spark = spark
+        self.lookup = lookup.cell_area_lookup(config_lines)
+        self.skip = skip
+        self.state_dir = state_dir.rstrip("/")
+        self.period_of = period_of
+        self.period_end = period_end
+        self.emit_fn = emit
+        self.lateness_hours = lateness_hours
+
+    # -- state layout
+    def _rows_dir(self) -> str:
+        return f"{self.state_dir}/rows"
+
+    def _markers(self, kind: str) -> set[str]:
+        return {n.split("=", 1)[1] for n in fs.list_dirs(self.spark, f"{self.state_dir}/{kind}") if "=" in n}
+
+    def _mark(self, kind: str, name: str) -> None:
+        fs.mkdirs(self.spark, f"{self.state_dir}/{kind}/key={name}")
+
+    @staticmethod
+    def _name(key: Sequence[str]) -> str:
+        return "-".join(key)
+
+    def seen_hours(self) -> list[tuple[str, str]]:
+        out = []
+        for name in self._markers("seen"):
+            day, hour = name.split("-")
+            out.append((day, hour))
+        return out
+
+    def emitted(self) -> set[str]:
+        return self._markers("emitted")
+
+    # -- per micro-batch
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        valid = validate.validate_pings(batch, self.skip)
+        tagged = lookup.tag_areas(valid, self.lookup)
+        target = f"{self._rows_dir()}/batch_id={batch_id:012d}"
+        tagged.write.mode("overwrite").partitionBy("day_id", "hour_id").parquet(target)
+        new_hours = []
+        for d in fs.list_dirs(self.spark, target):
+            if not d.startswith("day_id="):
+                continue
+            for h in fs.list_dirs(self.spark, f"{target}/{d}"):
+                if h.startswith("hour_id="):
+                    new_hours.append((d[len("day_id="):], h[len("hour_id="):]))
+        for day, hour in new_hours:
+            self._mark("seen", self._name((day, hour)))
+        self._emit_ready(new_hours, final=False)
+
+    def finish(self) -> None:
+        """Emit every period not emitted yet (the input is exhausted)."""
+        self._emit_ready([], final=True)
+
+    def _emit_ready(self, new_hours: list[tuple[str, str]], final: bool) -> None:
+        seen = self.seen_hours()
+        done = self.emitted()
+        ordinals = [o for o in (hour_ordinal(d, h) for d, h in seen) if o is not None]
+        watermark = max(ordinals) - self.lateness_hours if ordinals else None
+        periods = {self.period_of(d, h) for d, h in seen}
+        ready = []
+        for p in sorted(periods):
+            name = self._name(p)
+            end = self.period_end(p)
+            if name not in done:
+                if final or (watermark is not None and end is not None and end <= watermark):
+                    ready.append(p)
+        # Rows arriving for a period already emitted: emit it again (replacing it).
+        late = sorted({self.period_of(d, h) for d, h in new_hours if self._name(self.period_of(d, h)) in done})
+        todo = ready + [p for p in late if p not in ready]
+        if not todo:
+            return
+        self.emit_fn(self.state_rows(), todo)
+        for p in todo:
+            self._mark("emitted", self._name(p))
+
+    def state_rows(self) -> DataFrame:
+        """All tagged pings kept so far, with string partition columns."""
+        return self.spark.read.schema(TAGGED_DDL).option("basePath", self._rows_dir()).parquet(self._rows_dir()) \
+            .drop("batch_id")
+
+
+def rows_of_hours(rows: DataFrame, hours: Sequence[tuple[str, str]]) -> DataFrame:
+    cond = F.lit(False)
+    for day, hour in hours:
+        cond = cond | ((F.col("day_id") == F.lit(day)) & (F.col("hour_id") == F.lit(hour)))
+    return rows.where(cond)
+
+
+def rows_of_days(rows: DataFrame, days: Sequence[str]) -> DataFrame:
+    return rows.where(F.col("day_id").isin(list(days)))
