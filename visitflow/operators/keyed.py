@@ -120,3 +120,14 @@ def fare_filter(current: DataFrame, min_fare: float = 20.0) -> DataFrame:
     """Current trips with fare above ``min_fare``, columns reordered."""
     return current.where(F.col("fare") > F.lit(float(min_fare))).select(
         "ts", "uuid", "fare", "rider", "driver", "city")
+
+
+def register_snapshot_view(changes: DataFrame, name: str) -> DataFrame:
+    """Expose the current rows of an append-only change table as a temporary view.
+
+    The view resolves versions when it is queried, so appended batches show
+    up without rewriting stored files (merge on read).
+    """
+    current = resolve_latest(changes)
+    current.createOrReplaceTempView(name)
+    return current

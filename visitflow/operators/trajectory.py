@@ -41,8 +41,14 @@ INTERVAL_COLUMNS = ("msisdn", "day_id", "enter_time", "leave_time", "stay_second
 CLOSED = 1
 INCOMPLETE = 2
 
+# Segment lengths of the two passes. An hourly group spans about an hour, so
+# quarter-hour segments split a heavy subscriber-hour four ways; a day is cut
+# into hours, which bounds a task by one subscriber-hour of change points.
+HOURLY_SPLIT_SECONDS = DEFAULT_SPLIT_SECONDS
+DAILY_SPLIT_SECONDS = 3600
 
-def hourly_change_points(tagged: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
+
+def hourly_change_points(tagged: DataFrame, split_seconds: int = HOURLY_SPLIT_SECONDS) -> DataFrame:
     """Area change points per subscriber and filed hour.
 
     ``tagged`` has ``msisdn, enter_time, county_code, area_id, prov_code,
@@ -56,7 +62,7 @@ def hourly_change_points(tagged: DataFrame, split_seconds: int = DEFAULT_SPLIT_S
         F.lit(AREA_TYPE).alias("area_type"), "hour_id")
 
 
-def daily_visit_intervals(changes: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
+def daily_visit_intervals(changes: DataFrame, split_seconds: int = DAILY_SPLIT_SECONDS) -> DataFrame:
     """Visits of each subscriber-day built from its hourly change points."""
     rows = changes.select("msisdn", "enter_time", "area_id", "county_code", "prov_code",
                           "day_id", "hour_id")
@@ -102,3 +108,8 @@ def day_trajectories(changes: DataFrame) -> DataFrame:
             p["county_code"].alias("county_code"), p["hour_id"].alias("hour_id")))
     return grouped.select("msisdn", "day_id", points.alias("points"),
                           F.size("_pts").cast("int").alias("n_points"))
+
+
+def flatten_trajectories(trajectories: DataFrame) -> DataFrame:
+    """Rows back from gathered trajectories: one row per point, in the point's columns."""
+    return trajectories.select("msisdn", "day_id", F.inline("points"))

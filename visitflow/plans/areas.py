@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.dates import day_date
 from visitflow.operators import forecast, graph, residence, sketches, stats, trajectory
-from visitflow.operators.segmented import DEFAULT_SPLIT_SECONDS, segmented_lag
+from visitflow.operators.segmented import segmented_lag
+from visitflow.operators.trajectory import DAILY_SPLIT_SECONDS
 from visitflow.plans.common import closed_intervals, visits
 from visitflow.sources import tables
 
@@ -95,7 +96,7 @@ def area_top_by_day(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
     return ranked.select("day_id", "rank", "area_id", "visitors", "visits")
 
 
-def closed_with_previous(closed: DataFrame, split_seconds: int = DEFAULT_SPLIT_SECONDS) -> DataFrame:
+def closed_with_previous(closed: DataFrame, split_seconds: int = DAILY_SPLIT_SECONDS) -> DataFrame:
     """Closed visits with the area of the subscriber-day's previous closed visit.
 
     Closed visits of a subscriber-day have distinct entry times, so the

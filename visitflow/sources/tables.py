@@ -63,3 +63,14 @@ def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_profile_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "profile_inserts").select(
         "_id", "platform", "name", "introduce", "batch_pos")
+
+
+def read_catalog_pings(spark: SparkSession, table: str, day_id: str, hour_id: str) -> DataFrame:
+    """The ping columns of one (day_id, hour_id) partition of a catalog table.
+
+    The period is matched as strings through Column predicates, which prune
+    partitions; no values are spliced into SQL text.
+    """
+    return (spark.table(table)
+            .where((F.col("day_id") == F.lit(day_id)) & (F.col("hour_id") == F.lit(hour_id)))
+            .select(*PING_COLUMNS))
