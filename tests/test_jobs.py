@@ -140,3 +140,31 @@ def test_ingest_resume(spark, sf0001, scratch):
     want = sorted(map(tuple, jobs.restrict_hours(pings, hours).collect()), key=str)
     assert got == want
     assert spark.table(table).count() == len(want)
+
+
+def test_keyed_table_merge_is_idempotent_and_keeps_newer_versions(spark, scratch):
+    from visitflow.plans import trips
+    ddl = "ts long, uuid string, rider string, driver string, fare double, city string, batch_seq int"
+    name = f"trips_{uuid.uuid4().hex[:8]}"
+    first = spark.createDataFrame([(10, "k1", "r", "d", 30.0, "sf", 5)], ddl)
+    trips.merge_into_table(spark, name, os.path.join(scratch, "t"), first)
+    # An older version and an equal version from an earlier batch arrive later.
+    late = spark.createDataFrame([(9, "k1", "r", "d", 99.0, "sf", 6), (10, "k1", "r", "d", 1.0, "sf", 3),
+                                  (1, "k2", "r", "d", None, "sf", 6)], ddl)
+    once = trips.merge_into_table(spark, name, os.path.join(scratch, "t"), late)
+    rows = sorted(tuple(r) for r in once.collect())
+    assert rows == [(1, "k2", "r", "d", None, "sf"), (10, "k1", "r", "d", 30.0, "sf")]
+    again = trips.merge_into_table(spark, name, os.path.join(scratch, "t"), late)
+    assert sorted(tuple(r) for r in again.collect()) == rows
+    assert os.path.isdir(os.path.join(scratch, "t"))
+
+
+def test_quarantine_table_is_partitioned(spark, sf0001, scratch):
+    from visitflow.plans import feed
+    root = os.path.join(scratch, "q")
+    rows = feed.ping_quarantine(spark, sf0001, root)
+    n = rows.count()
+    assert n > 0
+    assert any(name.startswith("day_id=") for name in os.listdir(root))
+    feed.ping_quarantine(spark, sf0001, root)
+    assert spark.read.parquet(root).count() == 2 * n

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 KEY = ("city", "uuid")
 TRIP_COLUMNS = ("ts", "uuid", "rider", "driver", "fare", "city")
 CHANGE_COLUMNS = TRIP_COLUMNS + ("batch_seq",)
+CHANGE_COLUMNS_DDL = ("ts BIGINT, uuid STRING, rider STRING, driver STRING, fare DOUBLE, city STRING, "
+                      "batch_seq INT")
 
 
 def _version(df: DataFrame, with_batch: bool = True) -> F.Column:

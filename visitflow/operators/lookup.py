@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.functions.text import field, split_fields, strip_outer
-from visitflow.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from visitflow.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
 # Area tag for pings outside every scenic area.
 OUTSIDE = "0"
@@ -112,7 +112,7 @@ def area_key_counts(lookup: DataFrame) -> DataFrame:
 
 
 def tag_areas(valid: DataFrame, lookup: DataFrame,
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Tag valid pings with the area of their (province prefix, cell).
 
     Unmatched pings, and pings whose area is the text ``None``, get ``'0'``.
@@ -124,7 +124,7 @@ def tag_areas(valid: DataFrame, lookup: DataFrame,
         F.col("cell_key").alias("_cell"),
         F.col("area_id").alias("_area"),
     )
-    dim = broadcast_if_small(dim, max_broadcast_rows)
+    dim = broadcast_if_small(dim, max_broadcast_bytes)
     joined = valid.join(
         dim,
         (F.substring(F.col("prov_code"), 1, 2) == F.col("_prefix")) & (F.col("cell_key") == F.col("_cell")),

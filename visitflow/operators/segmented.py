@@ -31,6 +31,13 @@ def add_segment(df: DataFrame, time_col: str, split_seconds: int) -> DataFrame:
     return df.withColumn(SEGMENT, F.floor(F.col(time_col) / F.lit(split_seconds)).cast("bigint"))
 
 
+def _all_not_null(cols: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def _order_struct(order_cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_cols])
 
@@ -47,7 +54,11 @@ def segmented_lag(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     partitioned by (group, segment).
     """
     keys = [*group_cols, SEGMENT]
-    rows = add_segment(df, time_col, split_seconds).repartition(*keys)
+    # Rows without a group key or time have no place in a trajectory. Stating
+    # it before the shuffle also keeps the summary branch's plan identical to
+    # the main branch's, so the shuffle is planned once and reused.
+    rows = add_segment(df, time_col, split_seconds)
+    rows = rows.where(F.col(time_col).isNotNull() & _all_not_null(keys)).repartition(*keys)
 
     # Last row of every segment, handed to the next non-empty segment.
     tails = rows.groupBy(*keys).agg(F.max(_order_struct(order_cols)).alias("_tail"))
@@ -55,14 +66,13 @@ def segmented_lag(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     carry = tails.select(*keys, F.lag("_tail").over(by_segment).alias("_carry"))
 
     w = Window.partitionBy(*keys).orderBy(*order_cols)
-    local = rows.withColumn("_pos", F.row_number().over(w))
-    for c in value_cols:
-        local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
+    local = rows.withColumns({"_pos": F.row_number().over(w),
+                              **{f"_lag_{c}": F.lag(c).over(w) for c in value_cols}})
     joined = local.join(carry, keys, "left")
     first_in_segment = F.col("_pos") == 1
-    for c in value_cols:
-        joined = joined.withColumn(
-            f"prev_{c}", F.when(first_in_segment, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")))
+    joined = joined.withColumns({
+        f"prev_{c}": F.when(first_in_segment, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}"))
+        for c in value_cols})
     return joined.drop("_pos", "_carry", *[f"_lag_{c}" for c in value_cols])
 
 
@@ -99,10 +109,8 @@ def run_context(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     upto_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     t, a = F.col(time_col), F.col(area_col)
 
-    local = (df.withColumn("_lag_a", F.lag(area_col).over(w))
-             .withColumn("_lead_a", F.lead(area_col).over(w))
-             .withColumn("_lead_t", F.lead(time_col).over(w))
-             .withColumn("_pos", F.row_number().over(w)))
+    local = df.withColumns({"_lag_a": F.lag(area_col).over(w), "_lead_a": F.lead(area_col).over(w),
+                            "_lead_t": F.lead(time_col).over(w), "_pos": F.row_number().over(w)})
     # Run starts that can be decided inside the segment (not its first row).
     inner_start = F.when((F.col("_pos") > 1) & (F.col("_lag_a") != a), t)
     local = local.withColumn("_inner_start", F.max(inner_start).over(upto_here))
@@ -115,15 +123,12 @@ def run_context(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     )
     by_segment = Window.partitionBy(*group_cols).orderBy(SEGMENT)
     before = by_segment.rowsBetween(Window.unboundedPreceding, -1)
-    summary = (summary
-               .withColumn("_prev_tail_a", F.lag(f"_tail.{area_col}").over(by_segment))
-               .withColumn("_next_head", F.lead("_head").over(by_segment)))
+    summary = summary.withColumns({"_prev_tail_a": F.lag(f"_tail.{area_col}").over(by_segment),
+                                   "_next_head": F.lead("_head").over(by_segment)})
     head_starts = F.col("_prev_tail_a").isNull() | (F.col("_prev_tail_a") != F.col(f"_head.{area_col}"))
-    summary = summary.withColumn("_head_starts", head_starts)
     # Latest run start of the segment as seen from its last row.
-    seg_last_start = F.coalesce(F.col("_tail_ext._s"),
-                                F.when(F.col("_head_starts"), F.col(f"_head.{time_col}")))
-    summary = summary.withColumn("_seg_last_start", seg_last_start)
+    seg_last_start = F.coalesce(F.col("_tail_ext._s"), F.when(head_starts, F.col(f"_head.{time_col}")))
+    summary = summary.withColumns({"_head_starts": head_starts, "_seg_last_start": seg_last_start})
     summary = summary.withColumn("_carry_start", F.max("_seg_last_start").over(before))
     summary = summary.select(
         *keys, "_prev_tail_a", "_head_starts", F.col(f"_head.{time_col}").alias("_head_t"),
@@ -141,9 +146,7 @@ def run_context(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     open_run_start = F.when(F.col("_head_starts"), F.col("_head_t")).otherwise(F.col("_carry_start"))
     run_start = F.coalesce(F.col("_inner_start"), open_run_start)
     return (joined
-            .withColumn("prev_area", prev_area)
-            .withColumn("next_area", next_area)
-            .withColumn("next_time", next_time)
-            .withColumn("run_start", run_start)
+            .withColumns({"prev_area": prev_area, "next_area": next_area, "next_time": next_time,
+                          "run_start": run_start})
             .drop("_lag_a", "_lead_a", "_lead_t", "_pos", "_inner_start", "_prev_tail_a",
                   "_head_starts", "_head_t", "_carry_start", "_next_head_a", "_next_head_t"))

@@ -1,21 +1,35 @@
-"""Broadcast only what has a checked size bound."""
+"""Broadcast only what has a checked size bound.
+
+The bound is the optimizer's size estimate of the plan, which for file
+sources starts from the files' sizes and never shrinks through filters or
+aggregates without statistics: an upper-bound style estimate that costs no
+Spark job. Unknown sizes are reported as huge, so they are never broadcast.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped to every executor as a broadcast hash table.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest estimated plan size (bytes) shipped to every executor as a broadcast
+# hash table. Parquet expands in memory, so this is kept well below executor
+# memory.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is at most ``max_bytes``.
 
-    The count is a separate, cheap job over a dimension table. Above the
-    bound the plain DataFrame is returned and the planner falls back to a
-    shuffled join, where adaptive execution splits skewed partitions.
+    Above the bound the plain DataFrame is returned and the planner falls back
+    to a shuffled join, where adaptive execution splits skewed partitions and
+    may still broadcast a side that turns out small at run time.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df

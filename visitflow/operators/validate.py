@@ -16,14 +16,14 @@ from visitflow.operators.sizing import broadcast_if_small
 
 VALID_COLUMNS = ("msisdn", "county_code", "enter_time", "cell_key", "prov_code", "day_id", "hour_id")
 
-# The denylist is a short, hand-kept list; anything longer is joined by shuffle.
-DENYLIST_BROADCAST_ROWS = 100_000
+# The denylist is a short, hand-kept list; anything larger is joined by shuffle.
+DENYLIST_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def denylist_ids(skip: DataFrame) -> DataFrame:
     """Distinct denylisted subscriber numbers, sized for a broadcast join."""
     ids = skip.select("msisdn").where(F.col("msisdn").isNotNull()).distinct()
-    return broadcast_if_small(ids, DENYLIST_BROADCAST_ROWS)
+    return broadcast_if_small(ids, DENYLIST_BROADCAST_BYTES)
 
 
 def _row_checks_pass(df: DataFrame) -> DataFrame:
@@ -79,3 +79,24 @@ def validation_summary(pings: DataFrame, skip: DataFrame) -> DataFrame:
 def handset_pings(valid: DataFrame) -> DataFrame:
     """Valid pings of handset numbers only (optional stricter check)."""
     return valid.where(checks.handset_number(F.col("msisdn")))
+
+
+QUARANTINE_DDL = ("msisdn STRING, county_code STRING, occur_time STRING, cell_key STRING, prov_code STRING, "
+                  "reason STRING, run_id STRING, day_id STRING, hour_id STRING")
+
+
+def write_quarantine(spark, rejected: DataFrame, root: str) -> DataFrame:
+    """Append rejected pings to the quarantine table under ``root`` and read this run back.
+
+    The table is Parquet partitioned by day_id and hour_id; each row carries
+    the ``run_id`` of the write, so one run's rows can be told apart.
+    """
+    import uuid
+    run_id = uuid.uuid4().hex
+    rejected.withColumn("run_id", F.lit(run_id)) \
+        .select("msisdn", "county_code", "occur_time", "cell_key", "prov_code", "reason", "run_id",
+                "day_id", "hour_id") \
+        .write.mode("append").partitionBy("day_id", "hour_id").parquet(root)
+    table = spark.read.schema(QUARANTINE_DDL).option("basePath", root).parquet(root)
+    return table.where(F.col("run_id") == F.lit(run_id)).select(
+        "msisdn", "county_code", "occur_time", "cell_key", "prov_code", "day_id", "hour_id", "reason")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from visitflow.functions.dates import hour_start_epoch
 from visitflow.operators import sketches, validate
 from visitflow.plans.common import valid_pings
+from visitflow.session import new_work_dir
 from visitflow.sources import tables
 
 
@@ -16,10 +17,17 @@ def ping_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_pings(spark, data_dir)
 
 
-def ping_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pings failing validation, each with the first rule it breaks."""
-    return validate.quarantine_pings(tables.read_pings(spark, data_dir),
-                                     tables.read_skip_subscribers(spark, data_dir))
+def ping_quarantine(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
+    """Pings failing validation, each with the first rule it breaks.
+
+    The rejected rows are written to a quarantine table partitioned by
+    day_id and hour_id (appended, so several runs can be inspected together)
+    and the rows of this run are returned from it.
+    """
+    rejected = validate.quarantine_pings(tables.read_pings(spark, data_dir),
+                                         tables.read_skip_subscribers(spark, data_dir))
+    root = quarantine_root or new_work_dir(spark, "quarantine")
+    return validate.write_quarantine(spark, rejected, root)
 
 
 def ping_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

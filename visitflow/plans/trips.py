@@ -21,11 +21,43 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_trip_changes(spark, data_dir).select(*keyed.CHANGE_COLUMNS)
 
 
-def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All appended changes resolved to one current row per (city, uuid)."""
+def current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All appended changes resolved to one current row per (city, uuid), without storing it."""
     return keyed.resolve_latest(_changes(spark, data_dir))
 
 
+MERGED_DDL = "ts BIGINT, uuid STRING, rider STRING, driver STRING, fare DOUBLE, batch_seq INT, city STRING"
+
+
+def merge_into_table(spark: SparkSession, name: str, location: str, changes: DataFrame) -> DataFrame:
+    """Merge change records into the keyed table ``name`` and return its current rows.
+
+    The table keeps the batch that delivered each row, so later merges apply
+    the same tie rules. Stored rows and changes are resolved together and
+    written as a new version folder of the table (partitioned by city); the
+    catalog entry then points at it, so readers switch at once. Merging the
+    same changes again changes nothing.
+    """
+    version = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    exists = spark.catalog.tableExists(name)
+    stored = spark.table(name) if exists else spark.createDataFrame([], keyed.CHANGE_COLUMNS_DDL)
+    merged = keyed.merge_batch(stored, changes)
+    merged.select("ts", "uuid", "rider", "driver", "fare", "batch_seq", "city") \
+        .write.mode("errorifexists").partitionBy("city").parquet(version)
+    if exists:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+    else:
+        catalog.register_parquet_table(spark, name, MERGED_DDL, ("city",), version, TRIP_PROPERTIES)
+    catalog.sync_partitions(spark, name)
+    return spark.table(name).select(*keyed.TRIP_COLUMNS)
+
+
+def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed trips table after merging every appended change."""
+    name = f"visitflow_trips_{uuid.uuid4().hex[:10]}"
+    return merge_into_table(spark, name, new_work_dir(spark, "trips"), _changes(spark, data_dir))
+
+
 def trip_snapshot_after_batch(spark: SparkSession, data_dir: str, batch: int = DEFAULT_BATCH) -> DataFrame:
     """The table as of right after ``batch`` was merged."""
     return keyed.snapshot_after_batch(_changes(spark, data_dir), batch)
@@ -33,12 +65,12 @@ def trip_snapshot_after_batch(spark: SparkSession, data_dir: str, batch: int = D
 
 def trip_fare_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current trips with fare above 20.0, columns reordered."""
-    return keyed.fare_filter(trip_upsert(spark, data_dir))
+    return keyed.fare_filter(current_trips(spark, data_dir))
 
 
 def trip_fare_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: current trips, fares present, fare total and mean."""
-    return keyed.fare_by_city(trip_upsert(spark, data_dir))
+    return keyed.fare_by_city(current_trips(spark, data_dir))
 
 
 def trip_superseded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
