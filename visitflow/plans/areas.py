@@ -177,3 +177,38 @@ def subscriber_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(closed, F.col("stay_seconds"))), F.lit(0)).cast("bigint").alias("stay_total"),
         F.min("enter_time").alias("first_enter"),
         F.max("leave_time").alias("last_leave"))
+
+
+def area_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, the clock hour with the most distinct subscribers inside.
+
+    Built on the hourly occupancy; ties go to the earliest hour. One row per
+    area with any closed visit.
+    """
+    occupancy = area_hourly_occupancy(spark, data_dir)
+    best = occupancy.groupBy("area_id").agg(
+        F.max(F.struct(F.col("visitors"), (-F.col("hour_start")).alias("_neg_hour"))).alias("_b"),
+        F.count(F.lit(1)).alias("hours_present"))
+    return best.select("area_id", (-F.col("_b._neg_hour")).alias("peak_hour_start"),
+                       F.col("_b.visitors").alias("peak_visitors"), "hours_present")
+
+
+def area_dwell_by_origin(spark: SparkSession, data_dir: str,
+                         month_id: str = residence.DEFAULT_RES_MONTH) -> DataFrame:
+    """Dwell of closed visits per area and visitor origin.
+
+    ``origin`` is ``local`` when the work region equals the visited county,
+    ``unknown`` when no home/work line was found (work region '0') and
+    ``visitor`` otherwise. Repeats from duplicate snapshot lines are counted.
+    """
+    v = visits(spark, data_dir, month_id).where(F.col("trip_flag") == trajectory.CLOSED)
+    origin = (F.when(F.col("work_region_code") == F.col("county_code"), F.lit("local"))
+              .when(F.col("work_region_code") == F.lit(residence.UNKNOWN), F.lit("unknown"))
+              .otherwise(F.lit("visitor")))
+    v = v.withColumn("origin", origin)
+    basic = v.groupBy("area_id", "origin").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_distinct("msisdn").alias("visitors"),
+        F.avg("stay_seconds").alias("stay_avg"))
+    median = stats.exact_median(v, ["area_id", "origin"], "stay_seconds", "stay_median")
+    return basic.join(median, ["area_id", "origin"]).select(
+        "area_id", "origin", "visits", "visitors", "stay_avg", "stay_median")
