@@ -121,3 +121,16 @@ def test_forecast_matches_pandas(spark):
     assert got["A"].forecast_day == "20260303"
     assert got["A"].visitors_forecast == pytest.approx(max(0.0, level_a + 0.5 * (6 - 4)))
     assert got["B"].visitors_forecast == pytest.approx(max(0.0, level_b + 0.5 * (3 - 0)))
+
+
+def test_top_k_matches_single_window(spark):
+    from pyspark.sql import Window
+
+    from visitflow.operators import ranking
+    rows = [("d1" if i % 3 else "d2", f"m{i % 97}", i % 13) for i in range(3000)]
+    df = spark.createDataFrame(rows, "day string, id string, n long").groupBy("day", "id").agg(F.sum("n").alias("n"))
+    order = [F.col("n").desc(), F.col("id").asc()]
+    got = sorted(map(tuple, ranking.top_k_per_group(df, ["day"], order, 7, ["id"], buckets=5).collect()))
+    w = Window.partitionBy("day").orderBy(*order)
+    want = df.withColumn("rank", F.row_number().over(w).cast("int")).where("rank <= 7")
+    assert got == sorted(map(tuple, want.collect()))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.functions.dates import day_date
-from visitflow.operators import forecast, graph, residence, sketches, stats, trajectory
+from visitflow.operators import forecast, graph, ranking, residence, sketches, stats, trajectory
 from visitflow.operators.segmented import segmented_lag
 from visitflow.operators.trajectory import DAILY_SPLIT_SECONDS
 from visitflow.plans.common import closed_intervals, visits
@@ -90,9 +90,8 @@ def area_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_top_by_day(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` areas of each day by distinct visitors, then visits, then area id."""
     daily = area_daily_visitors(spark, data_dir)
-    w = Window.partitionBy("day_id").orderBy(F.col("visitors").desc(), F.col("visits").desc(),
-                                             F.col("area_id").asc())
-    ranked = daily.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    order = [F.col("visitors").desc(), F.col("visits").desc(), F.col("area_id").asc()]
+    ranked = ranking.top_k_per_group(daily, ["day_id"], order, top, ["area_id"])
     return ranked.select("day_id", "rank", "area_id", "visitors", "visits")
 
 

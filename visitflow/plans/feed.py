@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.functions.dates import hour_start_epoch
-from visitflow.operators import sketches, validate
+from visitflow.operators import ranking, sketches, validate
 from visitflow.plans.common import valid_pings
 from visitflow.session import new_work_dir
 from visitflow.sources import tables
@@ -78,11 +78,10 @@ def heavy_subscribers(spark: SparkSession, data_dir: str, top: int = 20) -> Data
     """Per day, the ``top`` subscribers by ping count, flagged if denylisted."""
     pings = tables.read_pings(spark, data_dir).select("msisdn", "day_id").where(F.col("msisdn").isNotNull())
     counts = pings.groupBy("day_id", "msisdn").agg(F.count(F.lit(1)).alias("pings"))
-    ranked = counts.withColumn("rank", F.row_number().over(
-        Window.partitionBy("day_id").orderBy(F.col("pings").desc(), F.col("msisdn").asc())))
+    top_rows = ranking.top_k_per_group(counts, ["day_id"], [F.col("pings").desc(), F.col("msisdn").asc()],
+                                       top, ["msisdn"])
     # The day total is a separate aggregate joined to the few top rows.
     totals = counts.groupBy("day_id").agg(F.sum("pings").alias("_day_total"))
-    top_rows = ranked.where(F.col("rank") <= top)
     ids = validate.denylist_ids(tables.read_skip_subscribers(spark, data_dir)).withColumn("_denied", F.lit(True))
     return (top_rows.join(totals, "day_id").join(ids, "msisdn", "left")
             .select("day_id", F.col("rank").cast("int").alias("rank"), "msisdn", "pings",
