@@ -3,12 +3,13 @@
 Valid, tagged pings of every micro-batch are kept as state: written under
 ``state/rows/batch_id=N`` (replacing any earlier attempt of the same batch,
 so a replayed batch is harmless), with one marker per filed hour seen. A
-period (an hour, or a day of hours) is complete when the stream has seen a
-filed hour at least ``lateness_hours`` later than its end, or when the input
-is exhausted. A complete period is computed from all its state rows,
-whatever batches they came in, and its output partition is written with
-overwrite, so emitting again after a restart or a very late row replaces
-the partition instead of duplicating it. Nothing is dropped for lateness.
+period (an hour, or a day of hours) is complete when the input is exhausted,
+or, for feeds that promise bounded lateness, once the stream has seen a
+filed hour at least ``lateness_hours`` later than the period's end. A
+complete period is computed from all its state rows, whatever batches they
+came in, and its output partition is written with overwrite, so emitting
+again after a restart or a row arriving after emission replaces the
+partition instead of duplicating it. Nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ class PeriodCompleter:
                  period_of: Callable[[str, str], tuple[str, ...]],
                  period_end: Callable[[tuple[str, ...]], int | None],
                  emit: Callable[[DataFrame, list[tuple[str, ...]]], None],
-                 lateness_hours: int = 2):
+                 lateness_hours: int | None = None):
         self.spark = spark
         self.lookup = lookup.cell_area_lookup(config_lines)
         self.skip = skip
@@ -106,7 +107,8 @@ class PeriodCompleter:
         seen = self.seen_hours()
         done = self.emitted()
         ordinals = [o for o in (hour_ordinal(d, h) for d, h in seen) if o is not None]
-        watermark = max(ordinals) - self.lateness_hours if ordinals else None
+        watermark = (max(ordinals) - self.lateness_hours
+                     if ordinals and self.lateness_hours is not None else None)
         periods = {self.period_of(d, h) for d, h in seen}
         ready = []
         for p in sorted(periods):
