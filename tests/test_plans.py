@@ -24,6 +24,7 @@ def test_core_passes_stay_in_the_jvm(spark, sf0001):
 
 def test_windows_are_split_by_segment(spark, sf0001):
     plan = plan_text(visit_intervals(spark, sf0001))
+    assert any("Window [" in line and "_segment" in line for line in plan.splitlines())
     for line in plan.splitlines():
         if "Window [" in line and "_segment" not in line:
             # Only the small per-segment summaries are windowed without the segment key.
@@ -31,4 +32,16 @@ def test_windows_are_split_by_segment(spark, sf0001):
 
 
 def test_default_period_has_data(spark, sf0001):
-    assert storage.DEFAULT_PERIOD[:8] == storage.DEFAULT_DAY
+    from pyspark.sql import functions as F
+
+    from visitflow.sources import tables
+    pings = tables.read_pings(spark, sf0001, storage.DEFAULT_PERIOD[:8], storage.DEFAULT_PERIOD[8:])
+    assert pings.count() > 0
+    assert tables.read_pings(spark, sf0001).where(F.col("day_id") == storage.DEFAULT_DAY).count() > 0
+
+
+def test_segment_shuffle_is_reused(spark, sf0001):
+    df = hourly_changes(spark, sf0001)
+    df.collect()
+    plan = plan_text(df)
+    assert "ReusedExchange" in plan
