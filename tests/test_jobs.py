@@ -168,3 +168,21 @@ def test_quarantine_table_is_partitioned(spark, sf0001, scratch):
     assert any(name.startswith("day_id=") for name in os.listdir(root))
     feed.ping_quarantine(spark, sf0001, root)
     assert spark.read.parquet(root).count() == 2 * n
+
+
+def test_command_line_jobs(spark, sf0001, scratch):
+    from visitflow.__main__ import main
+    hourly_root = os.path.join(scratch, "hourly")
+    daily_root = os.path.join(scratch, "daily")
+    assert main(["hourly", "2026022812", "--data", sf0001, "--out", hourly_root]) == 0
+    assert main(["hourly", "2026022813", "--data", sf0001, "--out", hourly_root]) == 0
+    with pytest.raises(text.PartitionExistsError):
+        main(["hourly", "2026022812", "--data", sf0001, "--out", hourly_root])
+    assert main(["hourly", "2026022812", "--data", sf0001, "--out", hourly_root, "--overwrite"]) == 0
+    assert main(["daily", "20260228", "--changes", hourly_root, "--data", sf0001, "--out", daily_root]) == 0
+    rows, _ = jobs.read_hourly_table(spark, hourly_root)
+    assert {(r.day_id, r.hour_id) for r in rows.select("day_id", "hour_id").distinct().collect()} == {
+        ("20260228", "12"), ("20260228", "13")}
+    visits, _ = jobs.read_daily_table(spark, daily_root)
+    assert {r.day_id for r in visits.select("day_id").distinct().collect()} <= {"20260228"}
+    assert spark.range(1).count() == 1

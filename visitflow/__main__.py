@@ -15,6 +15,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from visitflow.operators.residence import DEFAULT_RES_MONTH
 from visitflow.plans import jobs
 from visitflow.session import build_session
@@ -49,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--resume", action="store_true")
 
     args = parser.parse_args(argv)
+    started_here = SparkSession.getActiveSession() is None
     spark = build_session(f"visitflow-{args.job}")
     mode = "overwrite" if getattr(args, "overwrite", False) else "error"
     if args.job == "hourly":
@@ -62,7 +65,8 @@ def main(argv: list[str] | None = None) -> int:
                            args.table, day=args.day, month_id=args.month, mode=mode)
     else:
         jobs.ingest_all(spark, args.source, args.out, args.table, fmt=args.format, resume=args.resume)
-    spark.stop()
+    if started_here:
+        spark.stop()
     return 0
 
 
