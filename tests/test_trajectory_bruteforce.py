@@ -76,3 +76,28 @@ def test_segmented_passes_match_brute_force(spark, seed):
         assert got == expected_hourly, split
         visits = trajectory.daily_visit_intervals(changes, split_seconds=split)
         assert sorted((tuple(r) for r in visits.collect()), key=str) == expected_daily, split
+
+
+try:
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+except ImportError:
+    given = None
+
+
+if given is not None:
+    ping = st.tuples(st.sampled_from(["u1", "u2"]), st.integers(0, 40), st.sampled_from(["110101", "110102"]),
+                     st.sampled_from(["A", "B", "0"]), st.sampled_from(["110000", None]),
+                     st.sampled_from(["00", "01"]))
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(rows=st.lists(ping, min_size=1, max_size=30), split=st.sampled_from([1, 5, 17, 3600]))
+    def test_generated_trajectories_match_brute_force(spark, rows, split):
+        data = [(m, 1_000_000 + t, c, a, p, "20240101", h) for m, t, c, a, p, h in rows]
+        df = spark.createDataFrame(data, "msisdn string, enter_time long, county_code string, area_id string, "
+                                         "prov_code string, day_id string, hour_id string")
+        hourly = sorted(brute_hourly(data), key=str)
+        changes = trajectory.hourly_change_points(df, split_seconds=split)
+        assert sorted((tuple(r) for r in changes.collect()), key=str) == hourly
+        visits = trajectory.daily_visit_intervals(changes, split_seconds=split)
+        assert sorted((tuple(r) for r in visits.collect()), key=str) == sorted(brute_daily(hourly), key=str)
