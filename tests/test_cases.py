@@ -55,14 +55,13 @@ VISIT_CASES = [
 ]
 
 
-@pytest.mark.parametrize("split", [900, 1, 100])
 @pytest.mark.parametrize("case,expected", VISIT_CASES)
-def test_daily_visits_cases(spark, case, expected, split):
+def test_daily_visits_cases(spark, case, expected):
     rows = parse(case)
     # Each row filed under its own hour keeps every row through the hourly pass.
     hours = [f"{i:02d}" for i in range(len(rows))]
     changes = tagged_rows(spark, rows, hours).withColumn("area_type", F.lit("area"))
-    got = trajectory.daily_visit_intervals(changes, split_seconds=split).collect()
+    got = trajectory.daily_visit_intervals(changes).collect()
     counties = {f"{110101 + i}": i + 1 for i in range(len(rows))}
     result = sorted((r.enter_time - BASE, r.leave_time - BASE, r.area_id, r.trip_flag, counties[r.county_code])
                     for r in got)

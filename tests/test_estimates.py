@@ -1,6 +1,7 @@
 """Approximate and iterative queries against exact brute-force answers."""
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -108,19 +109,25 @@ def test_area_flow_rank_sums_to_one(spark, sf0001):
     assert abs(ranks["rank"].sum() - 1.0) < 1e-9
 
 
-def test_forecast_matches_pandas(spark):
-    daily = pd.DataFrame({"day_id": ["20260301", "20260302", "20260302", "20260228"],
-                          "area_id": ["A", "A", "B", "A"], "visitors": [4, 6, 3, 2]})
-    days = pd.DataFrame({"day_id": ["20260228", "20260301", "20260302"]})
-    got = {r.area_id: r for r in forecast.next_day_visitors(
-        spark.createDataFrame(daily), spark.createDataFrame(days), alpha=0.5, trend_weight=0.5).collect()}
-    weights = {"20260302": 1.0, "20260301": 0.5, "20260228": 0.25}
-    total = sum(weights.values())
-    level_a = (6 * 1.0 + 4 * 0.5 + 2 * 0.25) / total
-    level_b = (3 * 1.0) / total
-    assert got["A"].forecast_day == "20260303"
-    assert got["A"].visitors_forecast == pytest.approx(max(0.0, level_a + 0.5 * (6 - 4)))
-    assert got["B"].visitors_forecast == pytest.approx(max(0.0, level_b + 0.5 * (3 - 0)))
+def test_forecast_is_the_mean_over_the_days_of_the_feed(spark):
+    daily = spark.createDataFrame([("20260301", "A", 4), ("20260302", "A", 6), ("20260302", "B", 3), ("20260228", "A", 2)],
+                                  "day_id string, area_id string, visitors long")
+    days = daily.select("day_id")
+    got = {tuple(r) for r in forecast.next_day_visitors(daily, days).collect()}
+    assert got == {("A", "20260303", 4.0, 3, 6), ("B", "20260303", 1.0, 1, 3)}
+
+
+def test_forecast_beats_repeating_the_last_day(spark, data_root):
+    from visitflow.plans import areas
+    daily = areas.area_daily_visitors(spark, os.path.join(data_root, "sf0.1")).select("day_id", "area_id", "visitors").toPandas()
+    table = daily.pivot(index="area_id", columns="day_id", values="visitors").fillna(0)
+    for day in table.columns[2:]:
+        before = daily[daily.day_id < day]
+        frame = spark.createDataFrame(before)
+        made = forecast.next_day_visitors(frame, frame.select("day_id")).toPandas().set_index("area_id").visitors_forecast
+        error = lambda guess: (guess.reindex(table.index).fillna(0) - table[day]).abs().mean()
+        past = table[[c for c in table.columns if c < day]]
+        assert error(made) <= error(past.mean(axis=1)) + 1e-9 and error(made) <= error(past.iloc[:, -1])
 
 
 def test_top_k_matches_single_window(spark):

@@ -1,6 +1,7 @@
 """Batch jobs: text layouts, rerun modes, resume and catalog sync."""
 
 import os
+import time
 import uuid
 
 import pytest
@@ -106,22 +107,47 @@ def test_daily_overwrite_replaces_only_rerun_days(spark, scratch):
     assert sorted((r.msisdn, r.day_id) for r in rows.collect()) == [("u3", "d3"), ("u9", "d1")]
 
 
-def test_hourly_resume_skips_complete_and_replaces_partial(spark, sf0001, scratch):
+def test_resume_skips_what_a_stopped_run_completed(spark, sf0001, scratch, monkeypatch):
     pings, conf, skip = inputs(spark, sf0001)
-    hours = jobs.filed_hours(pings)[:4]
-    few = jobs.restrict_hours(pings, hours)
-    root = os.path.join(scratch, "hourly")
-    expected = jobs.hourly_changes_from_inputs(few, conf, skip)
-    jobs.write_hourly(spark, jobs.hourly_changes_from_inputs(jobs.restrict_hours(pings, hours[:2]), conf, skip),
-                      hours[:2], root, None)
-    jobs.mark_hours_done(spark, root, hours[:2])
-    partial = jobs.hourly_changes_from_inputs(jobs.restrict_hours(pings, hours[2:3]), conf, skip).limit(3)
-    jobs.write_hourly(spark, partial, hours[2:3], root, None, mode="append")
-    todo = jobs.resume_hourly_job(spark, few, conf, skip, root)
-    assert todo == hours[2:]
+    few = jobs.restrict_hours(pings, [("20260227", "10"), ("20260227", "11"), ("20260228", "10"), ("20260301", "10")])
+    root, write = os.path.join(scratch, "hourly"), jobs.write_hourly
+
+    def stops(spark, changes, hours, *args, **named):
+        if hours[0][0] == "20260228":
+            write(spark, changes.limit(3), hours, *args, **named)
+            raise RuntimeError("stopped")
+        write(spark, changes, hours, *args, **named)
+
+    monkeypatch.setattr(jobs, "write_hourly", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.run_hourly_job(spark, few, conf, skip, root)
+    monkeypatch.setattr(jobs, "write_hourly", write)
+    assert jobs.run_hourly_job(spark, few, conf, skip, root, resume=True) == [("20260228", "10"), ("20260301", "10")]
     rows, _ = jobs.read_hourly_table(spark, root)
-    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, expected.collect()))
-    assert jobs.resume_hourly_job(spark, few, conf, skip, root) == []
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, jobs.hourly_changes_from_inputs(few, conf, skip).collect()))
+    assert jobs.run_hourly_job(spark, few, conf, skip, root, resume=True) == []
+    # An overwrite that stops makes its hour incomplete again.
+    jobs.start_hours(spark, root, [("20260301", "10")])
+    assert ("20260301", "10") not in jobs.completed_hours(spark, root)
+
+
+def test_a_year_of_hours_plans_quickly(spark, sf0001):
+    pings = tables.read_pings(spark, sf0001)
+    hours = [(f"2026{month:02}{day:02}", f"{hour:02}") for month in range(1, 13) for day in range(1, 29) for hour in range(24)]
+    started = time.monotonic()
+    assert jobs.restrict_hours(pings, hours).count() == pings.count()
+    assert time.monotonic() - started < 60
+
+
+def test_every_period_gets_its_number_of_files(spark, data_root, scratch):
+    pings, conf, skip = inputs(spark, os.path.join(data_root, "sf0.01"))
+    hourly, daily = os.path.join(scratch, "hourly"), os.path.join(scratch, "daily")
+    hours = jobs.run_hourly_job(spark, pings, conf, skip, hourly)
+    changes, _ = jobs.read_hourly_table(spark, hourly)
+    days = jobs.run_daily_job(spark, changes, tables.read_residence_lines(spark, os.path.join(data_root, "sf0.01")), daily)
+    files = lambda *path: len([n for n in os.listdir(os.path.join(*path)) if n.startswith("part-")])
+    assert {files(hourly, f"day_id={d}", "area_type=area", f"hour_id={h}") for d, h in hours} == {8}
+    assert {files(daily, f"day_id={d}") for d in days} == {16}
 
 
 def test_ingest_resume(spark, sf0001, scratch):
@@ -137,7 +163,7 @@ def test_ingest_resume(spark, sf0001, scratch):
     table = f"p_{uuid.uuid4().hex[:8]}"
     assert jobs.ingest_all(spark, source, table_root, table, resume=True) == hours[1:]
     got = sorted(map(tuple, jobs.read_ping_table(spark, table_root).collect()), key=str)
-    want = sorted(map(tuple, jobs.restrict_hours(pings, hours).collect()), key=str)
+    want = sorted(map(tuple, jobs.restrict_hours(pings, hours).select(*tables.PING_COLUMNS).collect()), key=str)
     assert got == want
     assert spark.table(table).count() == len(want)
 
@@ -186,3 +212,21 @@ def test_command_line_jobs(spark, sf0001, scratch):
     visits, _ = jobs.read_daily_table(spark, daily_root)
     assert {r.day_id for r in visits.select("day_id").distinct().collect()} <= {"20260228"}
     assert spark.range(1).count() == 1
+
+
+def test_command_line_on_a_catalog_table_and_text_folders(spark, sf0001, scratch):
+    from visitflow.__main__ import main
+    name = f"pings_{uuid.uuid4().hex[:8]}"
+    pings = tables.read_pings(spark, sf0001, "20260228").where("hour_id between '09' and '12'")
+    pings.write.partitionBy("day_id", "hour_id").option("path", f"{scratch}/pings").saveAsTable(name)
+    lines = tables.read_cell_area_lines(spark, sf0001)
+    lines.orderBy("seq").select("line").coalesce(1).write.text(f"{scratch}/config")
+    tables.read_residence_lines(spark, sf0001).select("line", "month_id").write.partitionBy("month_id").text(f"{scratch}/residence")
+    assert main(["hourly", "--resume", "--pings-table", name, "--config-text", f"{scratch}/config", "--data", sf0001,
+                 "--out", f"{scratch}/hourly"]) == 0
+    assert main(["daily", "20260228", "--changes", f"{scratch}/hourly", "--residence-text", f"{scratch}/residence",
+                 "--out", f"{scratch}/daily"]) == 0
+    changes = jobs.hourly_changes_from_inputs(pings, lines, tables.read_skip_subscribers(spark, sf0001))
+    want = jobs.daily_visits_from_changes(changes, tables.read_residence_lines(spark, sf0001))
+    visits, _ = jobs.read_daily_table(spark, f"{scratch}/daily")
+    assert sorted(map(str, visits.collect())) == sorted(map(str, want.select(visits.columns).collect())) != []

@@ -1,4 +1,6 @@
-"""Physical plan checks: pushdown, broadcast lookups, no Python in the hot path, split windows."""
+"""Physical plan checks: pushdown, broadcast lookups, no Python in the hot path, few shuffles."""
+
+import re
 
 from visitflow.plans import common, storage
 from visitflow.plans.common import hourly_changes, visit_intervals
@@ -22,13 +24,10 @@ def test_core_passes_stay_in_the_jvm(spark, sf0001):
         assert "FlatMapGroupsInPandas" not in plan
 
 
-def test_windows_are_split_by_segment(spark, sf0001):
+def test_pings_are_reduced_before_their_shuffle_and_both_passes_share_one(spark, sf0001):
     plan = plan_text(visit_intervals(spark, sf0001))
-    assert any("Window [" in line and "_segment" in line for line in plan.splitlines())
-    for line in plan.splitlines():
-        if "Window [" in line and "_segment" not in line:
-            # Only the small per-segment summaries are windowed without the segment key.
-            assert "_tail" in line or "_head" in line or "_seg_last_start" in line, line
+    assert plan.count("partial_min(") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(msisdn#\d+, day_id", plan)) == 2    # by second, then by subscriber and day
 
 
 def test_default_period_has_data(spark, sf0001):
@@ -38,10 +37,3 @@ def test_default_period_has_data(spark, sf0001):
     pings = tables.read_pings(spark, sf0001, storage.DEFAULT_PERIOD[:8], storage.DEFAULT_PERIOD[8:])
     assert pings.count() > 0
     assert tables.read_pings(spark, sf0001).where(F.col("day_id") == storage.DEFAULT_DAY).count() > 0
-
-
-def test_segment_shuffle_is_reused(spark, sf0001):
-    df = hourly_changes(spark, sf0001)
-    df.collect()
-    plan = plan_text(df)
-    assert "ReusedExchange" in plan

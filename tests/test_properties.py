@@ -1,6 +1,5 @@
 """Properties of the trajectory passes on the smallest scale."""
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from visitflow.operators import lookup, trajectory, validate
@@ -46,10 +45,3 @@ def test_input_order_and_partitioning_do_not_matter(spark, sf0001):
 
     shuffled = pings.withColumn("_r", F.rand(17)).orderBy("_r").drop("_r").repartition(7)
     assert run(pings) == run(shuffled)
-
-
-def test_visits_follow_segment_size_choice(spark, sf0001):
-    changes = hourly_changes(spark, sf0001)
-    a = pd.DataFrame(trajectory.daily_visit_intervals(changes, split_seconds=60).collect())
-    b = pd.DataFrame(trajectory.daily_visit_intervals(changes, split_seconds=86400 * 2).collect())
-    assert sorted(map(tuple, a.values.tolist()), key=str) == sorted(map(tuple, b.values.tolist()), key=str)

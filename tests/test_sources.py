@@ -34,7 +34,7 @@ def test_residence_text_folders(spark, scratch):
 
 def test_trajectories_flatten_back_to_change_points(spark, sf0001):
     changes = hourly_changes(spark, sf0001)
-    flat = trajectory.flatten_trajectories(trajectory.day_trajectories(changes))
+    flat = trajectory.flatten_trajectories(trajectory.day_trajectories(changes)).drop("position")
     want = changes.select("msisdn", "day_id", "enter_time", "area_id", "county_code", "hour_id")
     assert sorted(map(tuple, flat.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 

@@ -1,4 +1,4 @@
-"""The segmented scans against a direct Python reading of the rules.
+"""The trajectory passes against a direct Python reading of the rules.
 
 Random subscriber-days with many same-second ties and repeated areas are run
 through the Spark operators at several segment sizes; every answer must equal
@@ -64,18 +64,25 @@ def random_pings(seed, n=400):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_segmented_passes_match_brute_force(spark, seed):
+def test_passes_match_brute_force(spark, seed):
     rows = random_pings(seed)
     df = spark.createDataFrame(rows, "msisdn string, enter_time long, county_code string, area_id string, "
                                      "prov_code string, day_id string, hour_id string")
     expected_hourly = sorted(brute_hourly(rows), key=str)
-    expected_daily = sorted(brute_daily(expected_hourly), key=str)
-    for split in (1, 60, 900, 86400):
-        changes = trajectory.hourly_change_points(df, split_seconds=split)
-        got = sorted((tuple(r) for r in changes.collect()), key=str)
-        assert got == expected_hourly, split
-        visits = trajectory.daily_visit_intervals(changes, split_seconds=split)
-        assert sorted((tuple(r) for r in visits.collect()), key=str) == expected_daily, split
+    changes = trajectory.hourly_change_points(df)
+    assert sorted((tuple(r) for r in changes.collect()), key=str) == expected_hourly
+    visits = trajectory.daily_visit_intervals(changes)
+    assert sorted((tuple(r) for r in visits.collect()), key=str) == sorted(brute_daily(expected_hourly), key=str)
+
+
+def test_many_pings_of_one_subscriber_reach_the_shuffle_as_seconds(spark):
+    rows = random_pings(4, 300) + [("heavy", 1_000_000 + i % 50, "110101", "ABC"[i * i % 3], None, "20240101", "00") for i in range(6000)]
+    df = spark.createDataFrame(rows, "msisdn string, enter_time long, county_code string, area_id string, "
+                                     "prov_code string, day_id string, hour_id string").coalesce(1)
+    seconds = trajectory.ping_seconds(df)
+    assert seconds.count() == len({(r[0], r[1], r[6]) for r in rows})
+    expected = sorted(brute_hourly(rows), key=str)
+    assert sorted((tuple(r) for r in trajectory.hourly_change_points(df).collect()), key=str) == expected
 
 
 try:
@@ -91,13 +98,13 @@ if given is not None:
                      st.sampled_from(["00", "01"]))
 
     @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-    @given(rows=st.lists(ping, min_size=1, max_size=30), split=st.sampled_from([1, 5, 17, 3600]))
-    def test_generated_trajectories_match_brute_force(spark, rows, split):
+    @given(rows=st.lists(ping, min_size=1, max_size=30))
+    def test_generated_trajectories_match_brute_force(spark, rows):
         data = [(m, 1_000_000 + t, c, a, p, "20240101", h) for m, t, c, a, p, h in rows]
         df = spark.createDataFrame(data, "msisdn string, enter_time long, county_code string, area_id string, "
                                          "prov_code string, day_id string, hour_id string")
         hourly = sorted(brute_hourly(data), key=str)
-        changes = trajectory.hourly_change_points(df, split_seconds=split)
+        changes = trajectory.hourly_change_points(df)
         assert sorted((tuple(r) for r in changes.collect()), key=str) == hourly
-        visits = trajectory.daily_visit_intervals(changes, split_seconds=split)
+        visits = trajectory.daily_visit_intervals(changes)
         assert sorted((tuple(r) for r in visits.collect()), key=str) == sorted(brute_daily(hourly), key=str)

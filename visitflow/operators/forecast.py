@@ -1,9 +1,9 @@
 """Next-day visitor forecast per area.
 
-The forecast is an exponentially weighted mean of the area's daily distinct
-visitors over the feed's days, counting days without visits as zero, with a
-linear trend term from the last two days damped by ``trend_weight``. All of
-it is grouped aggregation; the history of an area never leaves its group.
+The forecast is the mean of the area's daily distinct visitors over the feed's
+days, counting days without visits as zero. Few days are known of each area,
+and their differences are mostly noise: weighting late days more, or adding a
+trend, made held-out days worse.
 """
 
 from __future__ import annotations
@@ -13,35 +13,17 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.dates import day_date
 
-DEFAULT_ALPHA = 0.5
-DEFAULT_TREND_WEIGHT = 0.5
 
-
-def next_day_visitors(daily: DataFrame, feed_days: DataFrame, alpha: float = DEFAULT_ALPHA,
-                      trend_weight: float = DEFAULT_TREND_WEIGHT) -> DataFrame:
+def next_day_visitors(daily: DataFrame, feed_days: DataFrame) -> DataFrame:
     """``area_id, forecast_day, visitors_forecast, history_days, last_visitors``.
 
     ``daily`` has ``day_id, area_id, visitors``; ``feed_days`` lists the days
     observed (``day_id``). The forecast is for the day after the last feed day.
     """
     last_day = feed_days.agg(F.max("day_id")).scalar()
-    age = F.datediff(day_date(last_day), day_date(F.col("day_id")))
-    weight = F.pow(F.lit(1.0 - alpha), age)
-    # Weighted sums over the observed days: zero-visitor days add weight only.
-    all_weights = feed_days.select(F.sum(F.pow(F.lit(1.0 - alpha),
-                                                F.datediff(day_date(last_day), day_date(F.col("day_id"))))))
-    total_weight = all_weights.scalar()
-    agg = daily.groupBy("area_id").agg(
-        F.sum(weight * F.col("visitors")).alias("_wsum"),
-        F.count(F.lit(1)).alias("history_days"),
-        F.sum(F.when(age == 0, F.col("visitors")).otherwise(0)).alias("_last"),
-        F.sum(F.when(age == 1, F.col("visitors")).otherwise(0)).alias("_before"))
-    level = F.col("_wsum") / total_weight
-    trend = F.col("_last") - F.col("_before")
-    predicted = F.greatest(F.lit(0.0), level + F.lit(trend_weight) * trend)
-    return agg.select(
-        "area_id",
-        F.date_format(F.date_add(day_date(last_day), 1), "yyyyMMdd").alias("forecast_day"),
-        predicted.alias("visitors_forecast"),
-        F.col("history_days").cast("bigint").alias("history_days"),
-        F.col("_last").cast("bigint").alias("last_visitors"))
+    days = feed_days.agg(F.count_distinct("day_id")).scalar()
+    found = daily.groupBy("area_id").agg(
+        F.sum("visitors").alias("total"), F.count(F.lit(1)).alias("history_days"),
+        F.sum(F.when(F.col("day_id") == last_day, F.col("visitors")).otherwise(0)).alias("last_visitors"))
+    return found.select("area_id", F.date_format(F.date_add(day_date(last_day), 1), "yyyyMMdd").alias("forecast_day"),
+                        (F.col("total") / days).alias("visitors_forecast"), "history_days", "last_visitors")

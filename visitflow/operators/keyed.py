@@ -111,6 +111,17 @@ def key_history(changes: DataFrame) -> DataFrame:
         F.count_if(late).alias("late_changes"))
 
 
+def change_feed(changes: DataFrame) -> DataFrame:
+    """The rows that each batch inserted into the keyed table or updated there."""
+    best = changes.groupBy(*KEY, "batch_seq").agg(F.max(_version(changes)).alias("own"))
+    batches = Window.partitionBy(*KEY).orderBy("batch_seq")
+    row = lambda version: F.struct(*(F.col(version)[c] for c in ("ts", "rider", "driver", "fare")))
+    return (best.withColumn("before", F.max("own").over(batches.rowsBetween(Window.unboundedPreceding, -1)))
+            .where(F.col("before").isNull() | (F.col("own") > F.col("before")) & ~row("own").eqNullSafe(row("before")))
+            .select("batch_seq", F.when(F.col("before").isNull(), "insert").otherwise("update").alias("op"), "own.ts", "uuid",
+                    "own.rider", "own.driver", "own.fare", "city"))
+
+
 def fare_by_city(current: DataFrame) -> DataFrame:
     """Per city partition: trips, fares present, fare total and mean."""
     return current.groupBy("city").agg(

@@ -114,3 +114,21 @@ def residence_duplicates(parsed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct(F.struct("residence", "workplace")).alias("n_distinct"))
     return grouped.where(F.col("n_lines") >= 2)
+
+
+def snapshot_from_pings(valid: DataFrame) -> DataFrame:
+    """The county each subscriber is in most at night and by day: ``month_id, msisdn, residence, workplace``.
+
+    ``valid`` holds validated pings. Presence counts in hours as filed, so
+    more pings in an hour add nothing; ties go to the smallest county.
+    """
+    hours = valid.select("msisdn", "county_code", "day_id", "hour_id").distinct()
+    by_day = F.col("hour_id").between("08", "19")
+    counts = hours.groupBy(F.substring("day_id", 1, 6).alias("month_id"), "msisdn", "county_code").agg(
+        F.count_if(~by_day).alias("night"), F.count_if(by_day).alias("day"))
+
+    def most(hours: str) -> F.Column:
+        place = F.struct((-F.col(hours)).alias("order"), F.col("county_code").alias("county"))
+        return F.coalesce(F.min(F.when(F.col(hours) > 0, place))["county"], F.lit(UNKNOWN))
+
+    return counts.groupBy("month_id", "msisdn").agg(most("night").alias("residence"), most("day").alias("workplace"))

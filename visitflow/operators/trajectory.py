@@ -18,20 +18,24 @@ turned into visits. Only rows inside an area emit:
 
 A day with one row emits nothing, and a final stay without a later change is
 dropped. The two passes cannot be fused: each hour keeps its own first row.
+
+Of the pings of one second only the first can be a change point, and only the
+last matters to the next second. So pings are first reduced to one row per
+subscriber and second, which combines before the shuffle and shrinks machine
+numbers that ping many times a second. Both passes then share one partitioning
+by subscriber and day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.operators.lookup import OUTSIDE
-from visitflow.operators.segmented import DEFAULT_SPLIT_SECONDS, change_point_flags, run_context
 
 AREA_TYPE = "area"
-HOURLY_GROUP = ("msisdn", "day_id", "hour_id")
-HOURLY_ORDER = ("enter_time", "county_code", "area_id", "prov_code")
 DAILY_GROUP = ("msisdn", "day_id")
+HOURLY_GROUP = (*DAILY_GROUP, "hour_id")
 DAILY_ORDER = ("enter_time", "hour_id", "county_code", "area_id", "prov_code")
 CHANGE_COLUMNS = ("msisdn", "enter_time", "area_id", "county_code", "prov_code",
                   "day_id", "area_type", "hour_id")
@@ -41,54 +45,51 @@ INTERVAL_COLUMNS = ("msisdn", "day_id", "enter_time", "leave_time", "stay_second
 CLOSED = 1
 INCOMPLETE = 2
 
-# Segment lengths of the two passes. An hourly group spans about an hour, so
-# quarter-hour segments split a heavy subscriber-hour four ways; a day is cut
-# into hours, which bounds a task by one subscriber-hour of change points.
-HOURLY_SPLIT_SECONDS = DEFAULT_SPLIT_SECONDS
-DAILY_SPLIT_SECONDS = 3600
-
-
-def hourly_change_points(tagged: DataFrame, split_seconds: int = HOURLY_SPLIT_SECONDS) -> DataFrame:
-    """Area change points per subscriber and filed hour.
+def ping_seconds(tagged: DataFrame, *counts: Column) -> DataFrame:
+    """The first and last ping of each subscriber's second in a filed hour, marked if a change point.
 
     ``tagged`` has ``msisdn, enter_time, county_code, area_id, prov_code,
-    day_id, hour_id``. A ping counts in the hour it was filed under.
+    day_id, hour_id``. A ping counts in the hour it was filed under. ``counts``
+    are further aggregates over the pings of a second.
     """
-    rows = tagged.select("msisdn", "enter_time", "county_code", "area_id", "prov_code",
-                         "day_id", "hour_id")
-    flagged = change_point_flags(rows, HOURLY_GROUP, HOURLY_ORDER, split_seconds=split_seconds)
-    return flagged.where("_keep").select(
-        "msisdn", "enter_time", "area_id", "county_code", "prov_code", "day_id",
+    ping = F.struct("county_code", "area_id", "prov_code")
+    seconds = (tagged.dropna(subset=[*HOURLY_GROUP, "enter_time"])
+               .groupBy(*HOURLY_GROUP, "enter_time").agg(F.min(ping).alias("first"), F.max(ping).alias("last"), *counts)
+               .repartition(*DAILY_GROUP))
+    before = F.lag("last.area_id").over(Window.partitionBy(*HOURLY_GROUP).orderBy("enter_time"))
+    return seconds.withColumn("changes", F.coalesce(before != F.col("first.area_id"), F.lit(True)))
+
+
+def hourly_change_points(tagged: DataFrame) -> DataFrame:
+    """Area change points per subscriber and filed hour."""
+    return ping_seconds(tagged).where("changes").select(
+        "msisdn", "enter_time", "first.area_id", "first.county_code", "first.prov_code", "day_id",
         F.lit(AREA_TYPE).alias("area_type"), "hour_id")
 
 
-def daily_visit_intervals(changes: DataFrame, split_seconds: int = DAILY_SPLIT_SECONDS) -> DataFrame:
+def daily_visit_intervals(changes: DataFrame) -> DataFrame:
     """Visits of each subscriber-day built from its hourly change points."""
-    rows = changes.select("msisdn", "enter_time", "area_id", "county_code", "prov_code",
-                          "day_id", "hour_id")
-    flagged = change_point_flags(rows, DAILY_GROUP, DAILY_ORDER, split_seconds=split_seconds)
-    kept = flagged.where("_keep").drop("_keep")
-    ctx = run_context(kept, DAILY_GROUP, DAILY_ORDER)
-
-    a = F.col("area_id")
-    closes = F.col("next_area").isNotNull() & (F.col("next_area") != a)
-    continues = F.col("prev_area").isNotNull() & (F.col("prev_area") == a)
-    emits = (a != F.lit(OUTSIDE)) & (closes | continues)
-    interior = continues & F.col("next_area").isNotNull() & (F.col("next_area") == a)
-
-    visits = ctx.where(emits).select(
-        "msisdn", "day_id",
-        F.col("run_start").alias("enter_time"),
-        F.when(closes, F.col("next_time")).otherwise(F.col("run_start")).alias("leave_time"),
-        "county_code",
-        F.when(interior, F.lit(OUTSIDE)).otherwise(a).alias("area_id"),
-        F.when(closes, F.lit(CLOSED)).otherwise(F.lit(INCOMPLETE)).cast("int").alias("trip_flag"),
-        "prov_code",
-    )
-    return visits.select(
-        "msisdn", "day_id", "enter_time", "leave_time",
-        (F.col("leave_time") - F.col("enter_time")).alias("stay_seconds"),
-        "county_code", "area_id", "trip_flag", "prov_code")
+    day = Window.partitionBy(*DAILY_GROUP).orderBy(*DAILY_ORDER)
+    before = F.lag(F.struct("enter_time", "area_id")).over(day)
+    kept = (changes.dropna(subset=[*DAILY_GROUP, "enter_time"]).withColumn("before", before)
+            .where((F.col("before.enter_time") != F.col("enter_time")) & (F.col("before.area_id") != F.col("area_id"))
+                   | F.col("before").isNull()))
+
+    area = F.col("area_id")
+    kept = kept.withColumns({"prev_area": F.lag("area_id").over(day), "next_area": F.lead("area_id").over(day),
+                             "next_time": F.lead("enter_time").over(day)})
+    continues = F.coalesce(F.col("prev_area") == area, F.lit(False))
+    closes = F.coalesce(F.col("next_area") != area, F.lit(False))
+    interior = continues & F.coalesce(F.col("next_area") == area, F.lit(False))
+    kept = kept.withColumn("run_start", F.max(F.when(~continues, F.col("enter_time"))).over(day))
+
+    return (kept.where((area != OUTSIDE) & (closes | continues))
+            .select("msisdn", "day_id", F.col("run_start").alias("enter_time"),
+                    F.when(closes, F.col("next_time")).otherwise(F.col("run_start")).alias("leave_time"), "county_code",
+                    F.when(interior, F.lit(OUTSIDE)).otherwise(area).alias("area_id"),
+                    F.when(closes, F.lit(CLOSED)).otherwise(F.lit(INCOMPLETE)).cast("int").alias("trip_flag"), "prov_code")
+            .withColumn("stay_seconds", F.col("leave_time") - F.col("enter_time"))
+            .select(*INTERVAL_COLUMNS))
 
 
 def day_trajectories(changes: DataFrame) -> DataFrame:
@@ -111,5 +112,6 @@ def day_trajectories(changes: DataFrame) -> DataFrame:
 
 
 def flatten_trajectories(trajectories: DataFrame) -> DataFrame:
-    """Rows back from gathered trajectories: one row per point, in the point's columns."""
-    return trajectories.select("msisdn", "day_id", F.inline("points"))
+    """One row per point of gathered trajectories, with its ``position`` from 1 on."""
+    return (trajectories.select("msisdn", "day_id", F.posexplode("points").alias("at", "point"))
+            .select("msisdn", "day_id", (F.col("at") + 1).alias("position"), "point.*"))

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitflow.functions.dates import day_date
+from visitflow.operators.lookup import OUTSIDE
 from visitflow.operators import forecast, graph, ranking, residence, sketches, stats, trajectory
-from visitflow.operators.segmented import segmented_lag
-from visitflow.operators.trajectory import DAILY_SPLIT_SECONDS
-from visitflow.plans.common import closed_intervals, visits
+from visitflow.plans.common import closed_intervals, tagged_pings, visits
 from visitflow.sources import tables
 
 HOUR = 3600
+DAY = 24 * HOUR
+UTC_OFFSET = 8 * HOUR
 
 
 def area_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,21 +96,11 @@ def area_top_by_day(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
     return ranked.select("day_id", "rank", "area_id", "visitors", "visits")
 
 
-def closed_with_previous(closed: DataFrame, split_seconds: int = DAILY_SPLIT_SECONDS) -> DataFrame:
-    """Closed visits with the area of the subscriber-day's previous closed visit.
-
-    Closed visits of a subscriber-day have distinct entry times, so the
-    previous visit is found with the segmented scan.
-    """
-    rows = closed.select("msisdn", "day_id", "enter_time", "area_id")
-    return segmented_lag(rows, ["msisdn", "day_id"], ["enter_time", "area_id"], "enter_time",
-                         ["area_id"], split_seconds)
-
-
 def transitions(closed: DataFrame) -> DataFrame:
-    moves = closed_with_previous(closed).where(F.col("prev_area_id").isNotNull())
-    return moves.groupBy("day_id", F.col("prev_area_id").alias("from_area"),
-                         F.col("area_id").alias("to_area")).agg(
+    """Moves and movers per day and pair of areas visited one after the other."""
+    day = Window.partitionBy("msisdn", "day_id").orderBy("enter_time", "area_id")
+    moves = closed.withColumn("from_area", F.lag("area_id").over(day)).where("from_area is not null")
+    return moves.groupBy("day_id", "from_area", F.col("area_id").alias("to_area")).agg(
         F.count(F.lit(1)).alias("moves"), F.count_distinct("msisdn").alias("movers"))
 
 
@@ -211,3 +202,40 @@ def area_dwell_by_origin(spark: SparkSession, data_dir: str,
     median = stats.exact_median(v, ["area_id", "origin"], "stay_seconds", "stay_median")
     return basic.join(median, ["area_id", "origin"]).select(
         "area_id", "origin", "visits", "visitors", "stay_avg", "stay_median")
+
+
+def area_covisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of areas that the same people visit, and how much more often than by chance.
+
+    A subscriber counts once for each area they have a closed visit to. Only
+    areas are paired, per subscriber; nobody visits more areas than there are.
+    """
+    closed = closed_intervals(spark, data_dir).select("msisdn", "area_id")
+    visited = closed.groupBy("msisdn").agg(F.array_sort(F.collect_set("area_id")).alias("areas"))
+    pairs = (visited.select("areas", F.posexplode("areas").alias("at", "area_a"))
+             .select("area_a", F.explode(F.slice("areas", F.col("at") + 2, F.size("areas"))).alias("area_b"))
+             .groupBy("area_a", "area_b").agg(F.count(F.lit(1)).alias("visitors_both")))
+    each = visited.select(F.explode("areas").alias("area")).groupBy("area").agg(F.count(F.lit(1)).alias("visitors"))
+    people = visited.agg(F.count(F.lit(1))).scalar()
+    return (pairs.join(each.toDF("area_a", "visitors_a"), "area_a").join(each.toDF("area_b", "visitors_b"), "area_b")
+            .select("area_a", "area_b", "visitors_both", "visitors_a", "visitors_b",
+                    (F.col("visitors_both") * people / (F.col("visitors_a") * F.col("visitors_b"))).alias("lift")))
+
+
+def overnight_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guests of each area over each night, whom daily visits miss because they end with the day.
+
+    A guest's last ping before local midnight and their first one from then on
+    both lie in the area, however long they were silent in between.
+    """
+    seconds = tagged_pings(spark, data_dir).groupBy("msisdn", "enter_time").agg(F.max("area_id").alias("area_id"))
+    day = F.floor((F.col("enter_time") + UTC_OFFSET) / DAY)
+    # Of each day only the first and the last ping matter to the nights around it.
+    days = seconds.groupBy("msisdn", day.alias("day")).agg(
+        F.min_by("area_id", "enter_time").alias("first"), F.max_by("area_id", "enter_time").alias("last"))
+    own = Window.partitionBy("msisdn").orderBy("day")
+    stays = (days.withColumns({"next": F.lead("first").over(own), "next_day": F.lead("day").over(own)})
+             .where((F.col("last") == F.col("next")) & (F.col("last") != OUTSIDE))
+             .select("msisdn", F.col("last").alias("area_id"), F.explode(F.sequence("day", F.col("next_day") - 1)).alias("night")))
+    return stays.groupBy(F.date_format(F.date_from_unix_date(F.col("night").cast("int")), "yyyyMMdd").alias("night"), "area_id").agg(
+        F.count_distinct("msisdn").alias("guests"))

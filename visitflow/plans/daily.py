@@ -40,6 +40,11 @@ def subscriber_day_trajectories(spark: SparkSession, data_dir: str) -> DataFrame
     return trajectory.day_trajectories(hourly_changes(spark, data_dir))
 
 
+def trajectory_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gathered trajectories as one row per change point again."""
+    return trajectory.flatten_trajectories(subscriber_day_trajectories(spark, data_dir))
+
+
 def visit_flag_counts(spark: SparkSession, data_dir: str,
                       month_id: str = residence.DEFAULT_RES_MONTH) -> DataFrame:
     """Per day: visits by flag and by how the work region was found."""

@@ -89,6 +89,22 @@ def heavy_subscribers(spark: SparkSession, data_dir: str, top: int = 20) -> Data
                     F.coalesce(F.col("_denied"), F.lit(False)).alias("denylisted")))
 
 
+def heavy_subscribers_by_hour(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Per filed hour, the ``top`` subscribers by ping count, with their count of the whole day.
+
+    A short burst shows as an hour that holds nearly all pings of the day.
+    """
+    pings = tables.read_pings(spark, data_dir).select("msisdn", "day_id", "hour_id").dropna(subset=["msisdn"])
+    counts = pings.groupBy("day_id", "hour_id", "msisdn").agg(F.count(F.lit(1)).alias("pings"))
+    best = ranking.top_k_per_group(counts, ["day_id", "hour_id"], [F.desc("pings"), F.asc("msisdn")], top, ["msisdn"])
+    hours = counts.groupBy("day_id", "hour_id").agg(F.sum("pings").alias("hour_pings"))
+    days = counts.groupBy("day_id", "msisdn").agg(F.sum("pings").alias("day_pings"))
+    ids = validate.denylist_ids(tables.read_skip_subscribers(spark, data_dir)).withColumn("denied", F.lit(True))
+    return (best.join(hours, ["day_id", "hour_id"]).join(days, ["day_id", "msisdn"]).join(ids, "msisdn", "left")
+            .select("day_id", "hour_id", "rank", "msisdn", "pings", (F.col("pings") / F.col("hour_pings")).alias("share"),
+                    "day_pings", F.coalesce("denied", F.lit(False)).alias("denylisted")))
+
+
 def heavy_subscribers_approx(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
     """Subscribers holding at least ``threshold`` of all pings, in one bounded-memory pass."""
     pings = tables.read_pings(spark, data_dir).select("msisdn")

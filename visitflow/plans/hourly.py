@@ -5,36 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators import segmented, trajectory
+from visitflow.operators import trajectory
 from visitflow.operators.lookup import OUTSIDE
-from visitflow.plans.common import hourly_changes, tagged_pings
+from visitflow.plans.common import tagged_pings
 from visitflow.sources import tables
 
 
-def hourly_area_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job over every filed hour."""
-    return hourly_changes(spark, data_dir)
-
-
 def hourly_compression_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per filed hour: pings, valid pings, pings outside every area, change points and subscribers.
 
-    Valid, outside and change-point counts come from one pass: the hourly
-    change-point flags are computed over all tagged pings, and every count
-    is a conditional aggregate over those flagged rows. Raw pings are counted
-    by a separate column-pruned scan; the two small results join on the hour.
+    The counts of valid pings are carried through the reduction to seconds
+    that finds the change points. Raw pings are counted by a separate
+    column-pruned scan; the two small results join on the hour.
     """
     pings = tables.read_pings(spark, data_dir).select("day_id", "hour_id")
     read = pings.groupBy("day_id", "hour_id").agg(F.count(F.lit(1)).alias("pings"))
-    tagged = tagged_pings(spark, data_dir).select(
-        "msisdn", "enter_time", "county_code", "area_id", "prov_code", "day_id", "hour_id")
-    flagged = segmented.change_point_flags(tagged, trajectory.HOURLY_GROUP, trajectory.HOURLY_ORDER,
-                                           split_seconds=trajectory.HOURLY_SPLIT_SECONDS)
-    counts = flagged.groupBy("day_id", "hour_id").agg(
-        F.count(F.lit(1)).alias("valid"),
-        F.count_if(F.col("area_id") == F.lit(OUTSIDE)).alias("outside"),
-        F.count_if(F.col("_keep")).alias("change_points"),
-        F.count_distinct(F.when(F.col("_keep"), F.col("msisdn"))).alias("subscribers"))
+    seconds = trajectory.ping_seconds(tagged_pings(spark, data_dir), F.count(F.lit(1)).alias("valid"),
+                                      F.count_if(F.col("area_id") == F.lit(OUTSIDE)).alias("outside"))
+    counts = seconds.groupBy("day_id", "hour_id").agg(
+        F.sum("valid").alias("valid"), F.sum("outside").alias("outside"),
+        F.count_if("changes").alias("change_points"),
+        F.count_distinct(F.when(F.col("changes"), F.col("msisdn"))).alias("subscribers"))
     out = read.join(counts, ["day_id", "hour_id"], "left")
     zero = F.lit(0).cast("bigint")
     return out.select("day_id", "hour_id", "pings",

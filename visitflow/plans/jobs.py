@@ -4,12 +4,13 @@ Each job reads its inputs as DataFrames, writes its output under a table
 root as partition folders, registers the table in the catalog and syncs its
 partitions with storage. Jobs are restartable: a job can refuse to touch an
 existing partition (the default, as a scheduled run should), replace the
-partitions it covers, or resume from per-partition completion markers.
+partitions it covers, or resume from the record of complete partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from visitflow.sources import tables
 
 HOURLY_FILES = 8
 DAILY_FILES = 16
-DONE_FOLDER = "_completed"
+ATTEMPTS_FOLDER = "_attempts"
 
 
 def parse_period(period: str) -> tuple[str, str]:
@@ -49,10 +50,10 @@ def filed_days(pings: DataFrame) -> list[str]:
 
 def restrict_hours(pings: DataFrame, hours: Sequence[tuple[str, str]]) -> DataFrame:
     """Pings of the given filed hours, matched by string equality."""
-    cond = F.lit(False)
-    for day, hour in hours:
-        cond = cond | ((F.col("day_id") == F.lit(day)) & (F.col("hour_id") == F.lit(hour)))
-    return pings.where(cond)
+    wanted = pings.sparkSession.createDataFrame(list(hours), "day_id string, hour_id string")
+    days = sorted({day for day, _ in hours})
+    return (pings.where(F.col("day_id").between(days[0], days[-1]) if days else F.lit(False))
+            .join(F.broadcast(wanted), ["day_id", "hour_id"], "left_semi"))
 
 
 def hourly_changes_from_inputs(pings: DataFrame, config_lines: DataFrame, skip: DataFrame) -> DataFrame:
@@ -63,71 +64,95 @@ def hourly_changes_from_inputs(pings: DataFrame, config_lines: DataFrame, skip:
 
 # ---------------------------------------------------------------- hourly job
 
+def _hourly_values(hours: Sequence[tuple[str, str]]) -> list[tuple[str, str, str]]:
+    return [(day, trajectory.AREA_TYPE, hour) for day, hour in hours]
+
+
 def write_hourly(spark: SparkSession, changes: DataFrame, hours: Sequence[tuple[str, str]], root: str,
                  table: str | None, mode: str = "error", files_per_hour: int = HOURLY_FILES) -> None:
     """Write change points as five-field text under day_id=/area_type=area/hour_id= folders."""
-    expected = [(d, trajectory.AREA_TYPE, h) for d, h in hours]
+    expected = _hourly_values(hours)
     staging = new_work_dir(spark, "hourly-stage") if mode == "overwrite" else None
     text.write_partitioned_lines(spark, text.render_hourly_lines(changes), root, text.HOURLY_PARTITIONS,
                                  expected, mode=mode, files_per_partition=files_per_hour,
                                  staging_dir=staging)
     if table:
-        catalog.register_delimited_table(spark, table, catalog.HOURLY_SCHEMA, text.HOURLY_PARTITIONS, root)
-        catalog.sync_partitions(spark, table)
+        register_hourly_table(spark, table, root)
 
 
 def run_hourly_job(spark: SparkSession, pings: DataFrame, config_lines: DataFrame, skip: DataFrame,
                    root: str, table: str | None = None, period: str | None = None,
-                   mode: str = "error", files_per_hour: int = HOURLY_FILES) -> list[tuple[str, str]]:
+                   mode: str = "error", files_per_hour: int = HOURLY_FILES,
+                   resume: bool = False) -> list[tuple[str, str]]:
     """Compute and write the change points of one period, or of every filed hour.
 
     With ``period`` (``yyyyMMddHH``) only that partition of the feed is read
-    and written; without it every hour present in the feed is. Returns the
-    hours written.
+    and written; without it every hour present in the feed is, one day at a
+    time. Each hour is recorded as complete once it is written. With
+    ``resume``, complete hours are skipped and the others, which a stopped
+    run may have left in part, are replaced; running it again finds nothing
+    to do. Returns the hours written.
     """
-    if period:
-        hours = [parse_period(period)]
-    else:
-        hours = filed_hours(pings)
-    source = restrict_hours(pings, hours) if period else pings
-    changes = hourly_changes_from_inputs(source, config_lines, skip)
-    write_hourly(spark, changes, hours, root, table, mode=mode, files_per_hour=files_per_hour)
+    hours = [parse_period(period)] if period else filed_hours(pings)
+    if resume:
+        done = completed_hours(spark, root)
+        hours, mode = [h for h in hours if h not in done], "overwrite"
+    if mode == "error":
+        text.refuse_existing(spark, root, text.HOURLY_PARTITIONS, _hourly_values(hours))
+    for _, day in groupby(hours, key=lambda hour: hour[0]):
+        own = list(day)
+        attempt = start_hours(spark, root, own)
+        changes = hourly_changes_from_inputs(restrict_hours(pings, own), config_lines, skip)
+        write_hourly(spark, changes, own, root, None, mode=mode, files_per_hour=files_per_hour)
+        finish_hours(spark, root, own, attempt)
+    if table:
+        register_hourly_table(spark, table, root)
     return hours
 
 
+def register_hourly_table(spark: SparkSession, table: str, root: str) -> None:
+    catalog.register_delimited_table(spark, table, catalog.HOURLY_SCHEMA, text.HOURLY_PARTITIONS, root)
+    catalog.sync_partitions(spark, table)
+
+
+def _attempts(spark: SparkSession, root: str) -> dict[str, dict[tuple[str, str], int]]:
+    """The last attempt that started, and the last that finished, for each hour.
+
+    Attempts are empty folders ``<started|finished>-<period>-<number>`` under
+    ``root/_attempts``, which the table never reads. Nothing is ever removed:
+    an hour is complete when its last started attempt has finished.
+    """
+    found: dict[str, dict[tuple[str, str], int]] = {"started": {}, "finished": {}}
+    for name in fs.list_dirs(spark, f"{root.rstrip('/')}/{ATTEMPTS_FOLDER}"):
+        state, period, number = name.split("-")
+        hour = parse_period(period)
+        found[state][hour] = max(found[state].get(hour, 0), int(number))
+    return found
+
+
 def completed_hours(spark: SparkSession, root: str) -> set[tuple[str, str]]:
-    """Hours whose output was committed, from the markers under ``root/_completed``."""
-    done = set()
-    for name in fs.list_dirs(spark, f"{root.rstrip('/')}/{DONE_FOLDER}"):
-        if name.startswith("hour=") and len(name) == len("hour=") + 10:
-            done.add(parse_period(name[len("hour="):]))
-    return done
+    """Hours whose last attempt has finished."""
+    found = _attempts(spark, root)
+    return {hour for hour, number in found["finished"].items() if number == found["started"].get(hour)}
 
 
-def mark_hours_done(spark: SparkSession, root: str, hours: Sequence[tuple[str, str]]) -> None:
+def start_hours(spark: SparkSession, root: str, hours: Sequence[tuple[str, str]]) -> int:
+    """Record that the hours are about to be written; the number of this attempt."""
+    number = max(_attempts(spark, root)["started"].values(), default=0) + 1
     for day, hour in hours:
-        fs.mkdirs(spark, f"{root.rstrip('/')}/{DONE_FOLDER}/hour={day}{hour}")
+        fs.mkdirs(spark, f"{root.rstrip('/')}/{ATTEMPTS_FOLDER}/started-{day}{hour}-{number}")
+    return number
 
 
-def resume_hourly_job(spark: SparkSession, pings: DataFrame, config_lines: DataFrame, skip: DataFrame,
-                      root: str, table: str | None = None,
-                      files_per_hour: int = HOURLY_FILES) -> list[tuple[str, str]]:
-    """Run the hourly job over every filed hour not yet marked complete.
+def finish_hours(spark: SparkSession, root: str, hours: Sequence[tuple[str, str]], number: int) -> None:
+    for day, hour in hours:
+        fs.mkdirs(spark, f"{root.rstrip('/')}/{ATTEMPTS_FOLDER}/finished-{day}{hour}-{number}")
 
-    Complete hours are skipped; the others (never written, or written in part
-    by a stopped run) are replaced in one write, then marked complete. The
-    markers live under ``root/_completed``, which the table never reads.
-    Running it again finds nothing to do.
-    """
-    todo = [h for h in filed_hours(pings) if h not in completed_hours(spark, root)]
-    if todo:
-        changes = hourly_changes_from_inputs(restrict_hours(pings, todo), config_lines, skip)
-        write_hourly(spark, changes, todo, root, None, mode="overwrite", files_per_hour=files_per_hour)
-        mark_hours_done(spark, root, todo)
-    if table:
-        catalog.register_delimited_table(spark, table, catalog.HOURLY_SCHEMA, text.HOURLY_PARTITIONS, root)
-        catalog.sync_partitions(spark, table)
-    return todo
+
+def store_rejected_lines(rejected: DataFrame, path: str) -> DataFrame:
+    """Malformed hourly lines written to a table of their own, and that table."""
+    rejected.select("line", *text.HOURLY_PARTITIONS).write.mode("append").parquet(path)
+    return rejected.sparkSession.read.parquet(path)
 
 
 def read_hourly_table(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -202,8 +227,9 @@ def ingest_partition(spark: SparkSession, source_root: str, day_id: str, hour_id
 
     The partition values are stamped as constant columns. ``mode='append'``
     adds the rows (the table has no record key); ``mode='overwrite'``
-    replaces that partition only. A completion marker is written last.
+    replaces that partition only. The attempt is recorded before and after.
     """
+    attempt = start_hours(spark, table_root, [(day_id, hour_id)])
     part = read_source_partition(spark, source_root, day_id, hour_id, fmt) \
         .withColumns({"day_id": F.lit(day_id), "hour_id": F.lit(hour_id)})
     writer = part.write.partitionBy("day_id", "hour_id").format("parquet")
@@ -213,20 +239,16 @@ def ingest_partition(spark: SparkSession, source_root: str, day_id: str, hour_id
         # An empty source partition still replaces what a stopped run left.
         if part.limit(1).count() == 0:
             spark.createDataFrame([], PING_SOURCE_DDL).write.mode("overwrite").parquet(leaf)
-            _mark_ingested(spark, table_root, day_id, hour_id)
+            finish_hours(spark, table_root, [(day_id, hour_id)], attempt)
             return
     else:
         writer = writer.mode("append")
     writer.save(table_root)
-    _mark_ingested(spark, table_root, day_id, hour_id)
+    finish_hours(spark, table_root, [(day_id, hour_id)], attempt)
     if table:
         register_ping_table(spark, table, table_root)
 
 
-def _mark_ingested(spark: SparkSession, table_root: str, day_id: str, hour_id: str) -> None:
-    fs.mkdirs(spark, f"{table_root.rstrip('/')}/{DONE_FOLDER}/hour={day_id}{hour_id}")
-
-
 def register_ping_table(spark: SparkSession, table: str, table_root: str) -> None:
     catalog.register_parquet_table(spark, table, PING_TABLE_DDL, ("day_id", "hour_id"), table_root)
     catalog.sync_partitions(spark, table)
@@ -248,7 +270,7 @@ def ingest_all(spark: SparkSession, source_root: str, table_root: str, table: st
                fmt: str = "parquet", resume: bool = False) -> list[tuple[str, str]]:
     """Ingest every source partition, one partition per write.
 
-    With ``resume``, partitions marked complete are skipped and the others
+    With ``resume``, complete partitions are skipped and the others
     (including any a stopped run wrote in part) are replaced, so every
     partition ends up present exactly once.
     """

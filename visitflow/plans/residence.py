@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitflow.functions.text import join_fields
 from visitflow.operators import residence
-from visitflow.plans.common import parsed_residence, visit_intervals
+from visitflow.plans.common import parsed_residence, valid_pings, visit_intervals
+from visitflow.session import new_work_dir
 from visitflow.sources import tables
-
-# Snapshot months are few (one per month kept); a larger count is refused.
-MAX_SNAPSHOT_MONTHS = 10_000
+from visitflow.sources.text import read_residence_text
 
 
 def residence_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,24 +33,28 @@ def residence_month_policy(spark: SparkSession, data_dir: str,
 def residence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visit day and snapshot month: visiting subscribers and how many have a line.
 
-    The list of snapshot months is partition metadata (a handful of values);
-    each day row is expanded over it with an array literal, so no cartesian
-    join is planned.
+    Each day is expanded over the list of snapshot months, which is a
+    subquery of the plan.
     """
     parsed = parsed_residence(spark, data_dir)
-    months = [r["month_id"] for r in parsed.select("month_id").distinct().orderBy("month_id")
-              .limit(MAX_SNAPSHOT_MONTHS + 1).collect()]
-    if len(months) > MAX_SNAPSHOT_MONTHS:
-        raise ValueError("too many snapshot months")
+    months = parsed.select(F.collect_set("month_id")).scalar()
     visitors = visit_intervals(spark, data_dir).select("day_id", "msisdn").distinct()
     per_day = visitors.groupBy("day_id").agg(F.count(F.lit(1)).alias("subscribers"))
     lines = parsed.select("month_id", "msisdn").distinct()
     matched = visitors.join(lines, "msisdn").groupBy("day_id", "month_id").agg(
         F.count(F.lit(1)).alias("with_line"))
     grid = per_day.select("day_id", "subscribers",
-                          F.explode(F.array(*[F.lit(m) for m in months]) if months
-                                    else F.array().cast("array<string>")).alias("month_id"))
+                          F.explode(months).alias("month_id"))
     out = grid.join(matched, ["day_id", "month_id"], "left")
     with_line = F.coalesce(F.col("with_line"), F.lit(0)).cast("bigint")
     return out.select("day_id", "month_id", "subscribers", with_line.alias("with_line"),
                       (with_line / F.col("subscribers")).alias("share"))
+
+
+def home_work_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home and work counties derived from the pings, stored as snapshot lines and read back."""
+    path = new_work_dir(spark, "residence")
+    snapshot = residence.snapshot_from_pings(valid_pings(spark, data_dir))
+    (snapshot.select(join_fields(F.col("msisdn"), F.col("residence"), F.col("workplace")).alias("line"), "month_id")
+     .write.partitionBy("month_id").text(path))
+    return residence.parse_residence(read_residence_text(spark, path))

@@ -63,10 +63,17 @@ def hourly_change_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_text_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly text folders parsed with the fixed five-field schema; malformed lines set aside."""
     root, _ = run_hourly_everywhere(spark, data_dir)
-    rows, _rejected = jobs.read_hourly_table(spark, root)
+    rows, rejected = jobs.read_hourly_table(spark, root)
+    jobs.store_rejected_lines(rejected, new_work_dir(spark, "rejected-lines"))
     return rows
 
 
+def hourly_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed lines of a stored hourly text table, written to a table of their own."""
+    _, rejected = text.parse_hourly_lines(tables.read_table(spark, data_dir, "area_change_lines"))
+    return jobs.store_rejected_lines(rejected, new_work_dir(spark, "rejected-lines"))
+
+
 def catalog_partition_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions the catalog lists for the hourly table after the job and a sync."""
     _, table = run_hourly_everywhere(spark, data_dir)
@@ -78,13 +85,16 @@ def hourly_changes_resume(spark: SparkSession, data_dir: str, root: str | None =
     root = root or new_work_dir(spark, "hourly")
     table = _table_name("hourly")
     pings, conf, skip = _inputs(spark, data_dir)
-    jobs.resume_hourly_job(spark, pings, conf, skip, root, table)
+    jobs.run_hourly_job(spark, pings, conf, skip, root, table, resume=True)
     rows, _ = jobs.read_hourly_table(spark, root)
     return rows
 
 
-def _changes_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    root, _ = run_hourly_everywhere(spark, data_dir)
+def _changes_table(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """The stored change points of the hourly job over every hour, or over one day's."""
+    root = new_work_dir(spark, "hourly")
+    _, conf, skip = _inputs(spark, data_dir)
+    jobs.run_hourly_job(spark, tables.read_pings(spark, data_dir, day), conf, skip, root, _table_name("hourly"))
     rows, _ = jobs.read_hourly_table(spark, root)
     return rows
 
@@ -102,7 +112,7 @@ def daily_visits(spark: SparkSession, data_dir: str, month_id: str = residence.D
 def daily_job_for_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                       month_id: str = residence.DEFAULT_RES_MONTH) -> DataFrame:
     """The daily job launched for one ``yyyyMMdd`` day."""
-    changes = _changes_table(spark, data_dir)
+    changes = _changes_table(spark, data_dir, day)
     root, table = new_work_dir(spark, "daily"), _table_name("daily")
     jobs.run_daily_job(spark, changes, tables.read_residence_lines(spark, data_dir), root, table,
                        day=day, month_id=month_id)
@@ -148,4 +158,13 @@ def ingest_resume_after_stop(spark: SparkSession, source_root: str, table_root:
     return jobs.read_ping_table(spark, table_root)
 
 
-
+def visits_from_inputs(spark: SparkSession, pings: DataFrame, config_lines: DataFrame, skip: DataFrame,
+                       residence_lines: DataFrame, month_id: str = residence.DEFAULT_RES_MONTH) -> DataFrame:
+    """The hourly job for every hour, then the daily job for every day, each over stored text."""
+    root = new_work_dir(spark, "hourly")
+    jobs.run_hourly_job(spark, pings, config_lines, skip, root, _table_name("hourly"))
+    changes, rejected = jobs.read_hourly_table(spark, root)
+    jobs.store_rejected_lines(rejected, new_work_dir(spark, "rejected-lines"))
+    root = new_work_dir(spark, "daily")
+    jobs.run_daily_job(spark, changes, residence_lines, root, _table_name("daily"), month_id=month_id, days=jobs.filed_days(pings))
+    return jobs.read_daily_table(spark, root)[0]

@@ -14,7 +14,7 @@ from visitflow.sources import tables
 
 DEFAULT_BATCH = 6
 TRIP_DDL = "ts BIGINT, uuid STRING, rider STRING, driver STRING, fare DOUBLE, city STRING"
-TRIP_PROPERTIES = {"type": "mor", "primaryKey": "uuid", "preCombineField": "ts"}
+TRIP_PROPERTIES = {"primaryKey": "uuid", "preCombineField": "ts"}
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,8 @@ def trip_table_create_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     create_trip_table(spark, name, new_work_dir(spark, "trips"))
     insert_trips(spark, name, _changes(spark, data_dir).where(F.col("batch_seq") == 1))
     return spark.table(name).select(*keyed.TRIP_COLUMNS)
+
+
+def trip_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batch changed in the keyed trips table, for a copy that follows it."""
+    return keyed.change_feed(_changes(spark, data_dir))

@@ -9,7 +9,6 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,9 +70,3 @@ def local_path(path: str) -> str:
 def is_local_filesystem(path: str) -> bool:
     """True for paths on the local file system (no scheme or ``file:``)."""
     return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder (no-op for remote file systems)."""
-    if is_local_filesystem(path):
-        os.makedirs(local_path(path), exist_ok=True)

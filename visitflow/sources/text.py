@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.operators.trajectory import CHANGE_COLUMNS
-
 
 def read_config_lines(spark: SparkSession, path: str) -> DataFrame:
     """``seq, line`` for every line under ``path`` (a folder or a glob).
@@ -33,10 +31,3 @@ def read_residence_text(spark: SparkSession, root: str) -> DataFrame:
     """``month_id, line`` from a folder of ``month_id=yyyyMM`` sub-folders of text files."""
     return spark.read.schema("value string, month_id string").option("basePath", root).text(root) \
         .select("month_id", F.col("value").alias("line"))
-
-
-def read_hourly_text(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly change points from their text layout (malformed lines dropped)."""
-    from visitflow.sinks import text
-    rows, _ = text.parse_hourly_lines(text.read_partitioned_lines(spark, root, text.HOURLY_PARTITIONS))
-    return rows.select(*CHANGE_COLUMNS)

@@ -1,8 +1,9 @@
 """Stream processing that emits a period's result once the period is complete.
 
-Valid, tagged pings of every micro-batch are kept as state: written under
-``state/rows/batch_id=N`` (replacing any earlier attempt of the same batch,
-so a replayed batch is harmless), with one marker per filed hour seen. A
+Valid, tagged pings of every micro-batch are kept as state under
+``state/rows/day_id=D/hour_id=H/batch_id=N``, where a replayed batch replaces
+its earlier attempt, with one marker per filed hour seen. A period's rows are
+folders of their own, so emitting it reads nothing else. A
 period (an hour, or a day of hours) is complete when the input is exhausted,
 or, for feeds that promise bounded lateness, once the stream has seen a
 filed hour at least ``lateness_hours`` later than the period's end. A
@@ -24,7 +25,7 @@ from visitflow.operators import lookup, validate
 from visitflow.sinks import fs
 
 TAGGED_DDL = ("msisdn STRING, enter_time BIGINT, county_code STRING, cell_key STRING, prov_code STRING, "
-              "area_id STRING, batch_id STRING, day_id STRING, hour_id STRING")
+              "area_id STRING, day_id STRING, hour_id STRING, batch_id STRING")
 
 
 def hour_ordinal(day_id: str, hour_id: str) -> int | None:
@@ -86,15 +87,9 @@ class PeriodCompleter:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         valid = validate.validate_pings(batch, self.skip)
         tagged = lookup.tag_areas(valid, self.lookup)
-        target = f"{self._rows_dir()}/batch_id={batch_id:012d}"
-        tagged.write.mode("overwrite").partitionBy("day_id", "hour_id").parquet(target)
-        new_hours = []
-        for d in fs.list_dirs(self.spark, target):
-            if not d.startswith("day_id="):
-                continue
-            for h in fs.list_dirs(self.spark, f"{target}/{d}"):
-                if h.startswith("hour_id="):
-                    new_hours.append((d[len("day_id="):], h[len("hour_id="):]))
+        (tagged.withColumn("batch_id", F.lit(f"{batch_id:012d}")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day_id", "hour_id", "batch_id").parquet(self._rows_dir()))
+        new_hours = [tuple(r) for r in batch.select("day_id", "hour_id").distinct().collect()]
         for day, hour in new_hours:
             self._mark("seen", self._name((day, hour)))
         self._emit_ready(new_hours, final=False)
@@ -122,22 +117,15 @@ class PeriodCompleter:
         todo = ready + [p for p in late if p not in ready]
         if not todo:
             return
-        self.emit_fn(self.state_rows(), todo)
+        hours = [hour for hour in seen if self.period_of(*hour) in todo]
+        self.emit_fn(self.state_rows(hours), todo)
         for p in todo:
             self._mark("emitted", self._name(p))
 
-    def state_rows(self) -> DataFrame:
-        """All tagged pings kept so far, with string partition columns."""
-        return self.spark.read.schema(TAGGED_DDL).option("basePath", self._rows_dir()).parquet(self._rows_dir()) \
-            .drop("batch_id")
-
-
-def rows_of_hours(rows: DataFrame, hours: Sequence[tuple[str, str]]) -> DataFrame:
-    cond = F.lit(False)
-    for day, hour in hours:
-        cond = cond | ((F.col("day_id") == F.lit(day)) & (F.col("hour_id") == F.lit(hour)))
-    return rows.where(cond)
-
-
-def rows_of_days(rows: DataFrame, days: Sequence[str]) -> DataFrame:
-    return rows.where(F.col("day_id").isin(list(days)))
+    def state_rows(self, hours: Sequence[tuple[str, str]]) -> DataFrame:
+        """The tagged pings kept for the given filed hours, with string partition columns."""
+        folders = [f"{self._rows_dir()}/day_id={day}/hour_id={hour}" for day, hour in hours]
+        folders = [f for f in folders if fs.exists(self.spark, f)]
+        if not folders:
+            return self.spark.createDataFrame([], TAGGED_DDL).drop("batch_id")
+        return self.spark.read.schema(TAGGED_DDL).option("basePath", self._rows_dir()).parquet(*folders).drop("batch_id")

@@ -2,60 +2,26 @@
 
 Each subscriber's current row is its valid tagged ping with the largest
 ``enter_time`` (ties: later filed day and hour, then the larger area). That
-latest row is kept per subscriber in Spark's state store by
-``applyInPandasWithState``; whenever it moves a subscriber to another area,
-the operator emits -1 for the old area and +1 for the new one. Each
-micro-batch adds its deltas to the per-area counts, which are written as a
-new version (replacing an earlier attempt of the same batch) and then
-committed with a marker. Because the latest row is a maximum, arrival order
-does not change the result.
+is a maximum over a struct, which Spark's own streaming aggregate keeps in its
+state store and combines before the shuffle; arrival order does not change it.
+Every micro-batch counts the current rows per area and writes the counts as a
+new version, replacing an earlier attempt of the same batch, which a marker
+then commits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from visitflow.operators import lookup, validate
 from visitflow.sinks import fs
 from visitflow.streaming.runner import run_query
 from visitflow.streaming.sources import ping_stream
 
-STATE_DDL = "enter_time LONG, day_id STRING, hour_id STRING, area_id STRING"
-DELTA_DDL = "area_id STRING, delta LONG"
 COUNTS_DDL = "area_id STRING, present LONG"
 
 
-def latest_row_updater():
-    """The per-subscriber state function.
-
-    It is built inside a function so that it is shipped to Python workers by
-    value and needs nothing from this package there.
-    """
-
-    def latest_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per subscriber: update the latest row and emit area count changes."""
-        best = state.get if state.exists else None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["enter_time", "day_id", "hour_id", "area_id"]).iloc[-1]
-            cand = (int(top["enter_time"]), str(top["day_id"]), str(top["hour_id"]), str(top["area_id"]))
-            if best is None or cand > tuple(best):
-                old_area = None if best is None else best[3]
-                best = cand
-                state.update(best)
-                if old_area != best[3]:
-                    rows = [(best[3], 1)] if old_area is None else [(old_area, -1), (best[3], 1)]
-                    yield pd.DataFrame(rows, columns=["area_id", "delta"])
-
-    return latest_row
-
-
 class PresenceCounter:
     """foreachBatch handler keeping versioned per-area counts."""
 
@@ -70,25 +36,16 @@ class PresenceCounter:
     def version_path(self, batch_id: int) -> str:
         return f"{self.counts_dir}/batch_id={batch_id:012d}"
 
-    def counts(self, before: int | None = None) -> DataFrame | None:
-        ids = [b for b in self.committed() if before is None or b < before]
-        if not ids:
-            return None
-        return self.spark.read.schema(COUNTS_DDL).parquet(self.version_path(ids[-1]))
-
-    def process_batch(self, deltas: DataFrame, batch_id: int) -> None:
-        change = deltas.groupBy("area_id").agg(F.sum("delta").alias("present"))
-        prev = self.counts(before=batch_id)
-        merged = change if prev is None else prev.unionByName(change)
-        merged = merged.groupBy("area_id").agg(F.sum("present").alias("present"))
-        merged.write.mode("overwrite").parquet(self.version_path(batch_id))
+    def process_batch(self, latest: DataFrame, batch_id: int) -> None:
+        counts = latest.groupBy("latest.area_id").agg(F.count(F.lit(1)).alias("present"))
+        counts.write.mode("overwrite").parquet(self.version_path(batch_id))
         fs.mkdirs(self.spark, f"{self.counts_dir}/_commits/batch={batch_id}")
 
     def result(self) -> DataFrame:
-        current = self.counts()
-        if current is None:
+        done = self.committed()
+        if not done:
             return self.spark.createDataFrame([], COUNTS_DDL)
-        return current.where(F.col("present") > 0)
+        return self.spark.read.schema(COUNTS_DDL).parquet(self.version_path(done[-1]))
 
 
 def run_presence_stream(spark: SparkSession, source_dir: str, config_lines: DataFrame, skip: DataFrame,
@@ -97,12 +54,11 @@ def run_presence_stream(spark: SparkSession, source_dir: str, config_lines: Data
     """Process all pings available now and return the current per-area counts."""
     table = lookup.cell_area_lookup(config_lines)
     valid = validate.validate_pings(ping_stream(spark, source_dir, max_files_per_trigger), skip)
-    tagged = lookup.tag_areas(valid, table).select("msisdn", "enter_time", "day_id", "hour_id", "area_id")
-    deltas = tagged.groupBy("msisdn").applyInPandasWithState(
-        latest_row_updater(), DELTA_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout)
+    row = F.struct("enter_time", "day_id", "hour_id", "area_id")
+    latest = lookup.tag_areas(valid, table).groupBy("msisdn").agg(F.max(row).alias("latest"))
     counter = PresenceCounter(spark, counts_dir)
-    writer = (deltas.writeStream.foreachBatch(counter.process_batch)
+    writer = (latest.writeStream.foreachBatch(counter.process_batch)
               .option("checkpointLocation", checkpoint_dir)
-              .outputMode("append"))
+              .outputMode("complete"))
     run_query(writer, max_batches, timeout_seconds)
     return counter.result()
