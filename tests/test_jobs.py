@@ -168,21 +168,25 @@ def test_ingest_resume(spark, sf0001, scratch):
     assert spark.table(table).count() == len(want)
 
 
-def test_keyed_table_merge_is_idempotent_and_keeps_newer_versions(spark, scratch):
+def test_merges_rewrite_and_place_only_the_cities_they_touch(spark, scratch):
     from visitflow.plans import trips
     ddl = "ts long, uuid string, rider string, driver string, fare double, city string, batch_seq int"
     name = f"trips_{uuid.uuid4().hex[:8]}"
-    first = spark.createDataFrame([(10, "k1", "r", "d", 30.0, "sf", 5)], ddl)
-    trips.merge_into_table(spark, name, os.path.join(scratch, "t"), first)
+    merge = lambda *rows: sorted(map(tuple, trips.merge_into_table(spark, name, scratch, spark.createDataFrame(rows, ddl)).collect()), key=str)
+
+    def places():
+        return {city: spark.sql(f"DESCRIBE FORMATTED {name} PARTITION (city = {city})").where("col_name = 'Location'").first().data_type
+                for city in ("'sf'", "'St. John\\'s %'", "null")}
+
+    merge((10, "k1", "r", "d", 30.0, "sf", 5), (5, "k1", "r", "d", 1.0, "St. John's %", 5), (5, "k3", None, "d", 1.0, None, 5))
+    before = places()
     # An older version and an equal version from an earlier batch arrive later.
-    late = spark.createDataFrame([(9, "k1", "r", "d", 99.0, "sf", 6), (10, "k1", "r", "d", 1.0, "sf", 3),
-                                  (1, "k2", "r", "d", None, "sf", 6)], ddl)
-    once = trips.merge_into_table(spark, name, os.path.join(scratch, "t"), late)
-    rows = sorted(tuple(r) for r in once.collect())
-    assert rows == [(1, "k2", "r", "d", None, "sf"), (10, "k1", "r", "d", 30.0, "sf")]
-    again = trips.merge_into_table(spark, name, os.path.join(scratch, "t"), late)
-    assert sorted(tuple(r) for r in again.collect()) == rows
-    assert os.path.isdir(os.path.join(scratch, "t"))
+    late = (9, "k1", "r", "d", 99.0, "sf", 6), (10, "k1", "r", "d", 1.0, "sf", 3), (1, "k2", "r", "d", None, "sf", 6)
+    once = merge(*late)
+    assert once == sorted([(1, "k2", "r", "d", None, "sf"), (10, "k1", "r", "d", 30.0, "sf"), (5, "k1", "r", "d", 1.0, "St. John's %"),
+                           (5, "k3", None, "d", 1.0, None)], key=str)
+    assert {city for city, place in places().items() if place != before[city]} == {"'sf'"}
+    assert merge(*late) == once
 
 
 def test_quarantine_table_is_partitioned(spark, sf0001, scratch):

@@ -33,29 +33,28 @@ def merge_into_table(spark: SparkSession, name: str, location: str, changes: Dat
     """Merge change records into the keyed table ``name`` and return its current rows.
 
     The table keeps the batch that delivered each row, so later merges apply
-    the same tie rules. Stored rows and changes are resolved together and
-    written as a new version folder of the table (partitioned by city); the
-    catalog entry then points at it, so readers switch at once. Merging the
-    same changes again changes nothing.
+    the same tie rules, and merging the same changes again changes nothing.
+    Only the cities that the changes touch are read and rewritten, each into a
+    new folder that the catalog then names as the place of its partition.
     """
-    version = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    exists = spark.catalog.tableExists(name)
-    stored = spark.table(name) if exists else spark.createDataFrame([], keyed.CHANGE_COLUMNS_DDL)
-    merged = keyed.merge_batch(stored, changes)
-    merged.select("ts", "uuid", "rider", "driver", "fare", "batch_seq", "city") \
-        .write.mode("errorifexists").partitionBy("city").parquet(version)
-    if exists:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
-    else:
-        catalog.register_parquet_table(spark, name, MERGED_DDL, ("city",), version, TRIP_PROPERTIES)
-    catalog.sync_partitions(spark, name)
+    catalog.register_parquet_table(spark, name, MERGED_DDL, ("city",), location, TRIP_PROPERTIES)
+    touched = changes.select("city").distinct()
+    stored = spark.table(name).join(F.broadcast(touched.withColumnRenamed("city", "new")),  # one row per city
+                                    F.col("city").eqNullSafe(F.col("new")), "left_semi")
+    version = f"{location.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
+    (keyed.merge_batch(stored, changes).select("ts", "uuid", "rider", "driver", "fare", "batch_seq", "city")
+     .repartition("city").write.partitionBy("city").parquet(version))
+    catalog.place_partitions(spark, name, "city", version)
     return spark.table(name).select(*keyed.TRIP_COLUMNS)
 
 
 def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed trips table after merging every appended change."""
-    name = f"visitflow_trips_{uuid.uuid4().hex[:10]}"
-    return merge_into_table(spark, name, new_work_dir(spark, "trips"), _changes(spark, data_dir))
+    """The keyed trips table after merging every batch of changes in turn."""
+    name, location = f"visitflow_trips_{uuid.uuid4().hex[:10]}", new_work_dir(spark, "trips")
+    changes = _changes(spark, data_dir)
+    for row in changes.select("batch_seq").distinct().orderBy("batch_seq").collect():
+        merge_into_table(spark, name, location, changes.where(F.col("batch_seq") == row.batch_seq))
+    return spark.table(name).select(*keyed.TRIP_COLUMNS)
 
 
 def trip_snapshot_after_batch(spark: SparkSession, data_dir: str, batch: int = DEFAULT_BATCH) -> DataFrame:

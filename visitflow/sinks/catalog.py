@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitflow.sinks import fs
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 HOURLY_SCHEMA = "msisdn STRING, enter_time BIGINT, area_id STRING, county_code STRING, prov_code STRING"
@@ -56,6 +59,20 @@ def sync_partitions(spark: SparkSession, name: str) -> None:
     spark.sql(f"MSCK REPAIR TABLE {_check_name(name)} SYNC PARTITIONS")
 
 
+def place_partitions(spark: SparkSession, name: str, column: str, folder: str) -> None:
+    """Make the ``column=`` folders in ``folder`` the places of those partitions of ``name``."""
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_check_name(name)}").collect()}
+    for found in fs.list_dirs(spark, folder):
+        if not found.startswith(f"{column}="):
+            continue
+        value = unquote(found.removeprefix(f"{column}="))
+        spec = "null" if value == "__HIVE_DEFAULT_PARTITION__" else f"'{_quote_path(value)}'"
+        place = f"LOCATION '{_quote_path(f'{folder}/{found}')}'"
+        action = f"PARTITION ({column} = {spec}) SET {place}" if found in known else f"ADD PARTITION ({column} = {spec}) {place}"
+        spark.sql(f"ALTER TABLE {name} {action}")
+    spark.catalog.refreshTable(name)
+
+
 def listed_partitions(spark: SparkSession, name: str, partitions: Sequence[str]) -> DataFrame:
     """The catalog's partitions of ``name`` as one string column per partition key."""
     from pyspark.sql import functions as F
