@@ -89,18 +89,22 @@ def trusted_patterns(matches: DataFrame, texts: DataFrame) -> DataFrame:
              .where(F.col("seeds") >= PATTERN_VALUES))
     used = (texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context")).groupBy("context").agg(F.count("*").alias("used"))
             .join(known, "context"))
-    links = links.join(used, "context")
-    trust = links.select("context", "value", "n", "used", "announces", (F.col("kind").isNotNull()).cast("double").alias("trust"),
-                         F.col("kind").isNotNull().alias("seed"))
+    stored = lambda df: _stored(df, "patterns")
+    links = stored(links.join(used, "context").select("context", "value", "n", "used", "announces", F.col("kind").isNotNull().alias("seed")))
+    values = links.groupBy("value").agg(F.max("seed").cast("double").alias("trust"), F.max("seed").alias("seed"))
     for _ in range(ROUNDS):
-        patterns = trust.groupBy("context").agg((F.sum(F.col("n") * F.col("trust")) / F.max("used")).alias("worth"))
-        weighed = trust.join(patterns, "context")
-        values = weighed.groupBy("value").agg((F.sum(F.col("n") * F.col("worth")) / F.sum("n")).alias("mean"))
-        trust = (weighed.join(values, "value")
-                 .withColumn("trust", F.when(F.col("seed"), 1.0).otherwise(F.col("mean"))).drop("worth", "mean"))
-    return (trust.groupBy("context").agg((F.sum(F.col("n") * F.col("trust")) / F.max("used")).alias("worth"),
-                                         F.first("announces").alias("announces"))
-            .where(F.col("worth") >= PATTERN_TRUST).select("context", "announces"))
+        patterns = stored(links.drop("seed").join(values, "value").groupBy("context").agg(
+            (F.sum(F.col("n") * F.col("trust")) / F.max("used")).alias("worth"), F.first("announces").alias("announces")))
+        weighed = links.join(patterns.select("context", "worth"), "context")
+        values = weighed.groupBy("value").agg(F.max("seed").alias("seed"), (F.sum(F.col("n") * F.col("worth")) / F.sum("n")).alias("mean")).select(
+            "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("mean")).alias("trust"))
+    return patterns.where(F.col("worth") >= PATTERN_TRUST).select("context", "announces")
+
+
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,14 +118,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A null or empty text has no spans. Repeated rows and null ids are kept as
     they are, other columns are ignored, and an empty table gives an empty result.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    path = new_work_dir(spark, "matches")
-    (texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", base_matches(F.col("text")).alias("base"),
-                  _matches(F.col("text"), _IDENTIFIER, -1).alias("words"))
-     .withColumn("words", F.filter("words", lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"]))))
-     .write.parquet(path))
-    found = spark.read.parquet(path)
+    found = _stored(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", base_matches(F.col("text")).alias("base"),
+                                 _matches(F.col("text"), _IDENTIFIER, -1).alias("words"))
+                    .withColumn("words", F.filter("words", lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))), "matches")
 
     words = found.select("row", F.explode("words").alias("word"))
     seeds = found.select(F.explode("base").alias("match")).select("match.kind", "match.value", "match.context")
