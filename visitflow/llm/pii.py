@@ -20,6 +20,7 @@ from visitflow.session import new_work_dir
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
+BLOCK = 256
 # A pattern needs this many different trusted values and this share of trusted occurrences.
 PATTERN_VALUES = 5
 PATTERN_TRUST = 0.6
@@ -38,21 +39,36 @@ _CONTEXT = r"(\S+)\s+[\"'(]?\z"
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
-    """All matches in order: start, kind, end, value and the word before."""
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string,context:string>>")
+    """All matches in order: start, kind, end, value and the word before.
+
+    Places are summed up in blocks and then over blocks, which keeps texts
+    with very many matches from copying a long array for each of them.
+    """
+    match = "start:int,kind:int,end:int,value:string,context:string"
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["value"])
+        end = start + F.coalesce(F.length(part["value"]), F.lit(0))
         context = F.lower(F.regexp_extract(F.substring(part["gap"], -60, 60), _CONTEXT, 1))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(F.struct(
             start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"),
             context.alias("context")))).alias("found"))
 
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
-    return F.aggregate(F.arrays_zip(gaps.alias("gap"), values.alias("value")),
-                       F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
+    def add(done: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda m: F.struct(
+            (m["start"] + done["at"]).alias("start"), m["kind"].alias("kind"), (m["end"] + done["at"]).alias("end"),
+            m["value"].alias("value"), m["context"].alias("context")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["found"], F.array(moved)).alias("found"))
+
+    def place(parts: Column) -> Column:
+        start = lambda kind: F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int")), lambda b: F.aggregate(
+            F.slice(parts, b * BLOCK + 1, F.lit(BLOCK)), start(f"array<struct<{match}>>"), step))
+        return F.aggregate(blocks, start(f"array<array<struct<{match}>>>"), add, lambda done: F.flatten(done["found"]))
+
+    # The text before each match, and after the last one, beside the matches.
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    return F.filter(F.transform(F.array(parts), place)[0], lambda m: m["value"].isNotNull())
 
 
 def _passes_luhn(value: Column) -> Column:
