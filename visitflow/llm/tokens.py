@@ -11,13 +11,16 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
 # Characters of distinct pieces a worker keeps before it starts afresh.
-CACHE_CHARS = 6_000_000
+CACHE_CHARS = 12_000_000
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
+# Characters that no tokenizer joins to a letter or digit before them.
+_PUNCTUATION = ".,;:!?#$%&*|)\"/"
 _SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -31,15 +34,27 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 class _Pieces(dict):
-    """Number of each piece; unseen pieces are queued for encoding."""
+    """Number of each piece; unseen pieces are queued for encoding.
+
+    A word with punctuation after it is queued as the numbers of its two parts.
+    """
 
     def __init__(self):
         super().__init__()
-        self.fresh: list[str] = []
+        self.whole: list[str] = []
+        self.joined: list[int] = []
+        self.whole_numbers: list[int] = []
+        self.joined_numbers: list[int] = []
 
     def __missing__(self, piece: str) -> int:
+        word = piece.rstrip(_PUNCTUATION)
+        if len(word) < len(piece) and word[-1:].isalnum():
+            self.joined += self[word], self[piece[len(word):]]
+            self.joined_numbers.append(len(self))
+        else:
+            self.whole.append(piece)
+            self.whole_numbers.append(len(self))
         self[piece] = number = len(self)
-        self.fresh.append(piece)
         return number
 
 
@@ -57,22 +72,36 @@ class CachedEncoder:
         self._pieces = _Pieces()
         self._chars = 0
         self._used = 0
-        self._ids = np.empty(1 << 16, np.uint32)
-        self._start = np.zeros(1, np.int64)
+        self._ids = np.empty(1 << 20, np.uint32)
+        self._start = np.zeros(1 << 18, np.int64)
+        self._size = np.zeros(1 << 18, np.int64)
+
+    def _ids_of(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces in one array, and how many each has."""
+        start, size = self._start[pieces], self._size[pieces]
+        return self._ids[np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))], size
+
+    def _store(self, pieces: list[int], ids: np.ndarray, size: np.ndarray) -> None:
+        if self._used + len(ids) > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.empty(len(self._ids) + len(ids), np.uint32)])
+        if len(self._pieces) > len(self._start):
+            more = np.zeros(len(self._pieces), np.int64)
+            self._start, self._size = np.concatenate([self._start, more]), np.concatenate([self._size, more])
+        self._ids[self._used:self._used + len(ids)] = ids
+        self._start[pieces], self._size[pieces] = self._used + np.cumsum(size) - size, size
+        self._used += len(ids)
 
     def _encode_fresh(self) -> None:
-        fresh, self._pieces.fresh = self._pieces.fresh, []
-        if not fresh:
-            return
-        encoded = [e.ids for e in self._tokenizer.encode_batch(fresh, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        end = self._used + int(lengths.sum())
-        if end > len(self._ids):
-            self._ids = np.concatenate([self._ids[:self._used], np.empty(end, np.uint32)])
-        self._ids[self._used:end] = [i for ids in encoded for i in ids]
-        self._start = np.concatenate([self._start, self._used + np.cumsum(lengths)])
-        self._used = end
-        self._chars += sum(map(len, fresh))
+        new = self._pieces
+        if new.whole:
+            encoded = [e.ids for e in self._tokenizer.encode_batch(new.whole, add_special_tokens=False)]
+            size = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            self._store(new.whole_numbers, np.fromiter(chain.from_iterable(encoded), np.uint32, int(size.sum())), size)
+            self._chars += sum(map(len, new.whole))
+        if new.joined:
+            ids, size = self._ids_of(np.array(new.joined))
+            self._store(new.joined_numbers, ids, size.reshape(-1, 2).sum(axis=1))
+        new.whole, new.joined, new.whole_numbers, new.joined_numbers = [], [], [], []
 
     def encode(self, texts: Sequence[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, ``end_id`` closing each text, and the bounds of each text.
@@ -91,15 +120,13 @@ class CachedEncoder:
                 counts[i] = len(parts)
                 numbers.append(np.fromiter(map(self._pieces.__getitem__, parts), np.int64, len(parts)))
         self._encode_fresh()
-        piece = np.concatenate(numbers) if numbers else np.empty(0, np.int64)
-        start, size = self._start[piece], self._start[piece + 1] - self._start[piece]
+        body, size = self._ids_of(np.concatenate(numbers) if numbers else np.empty(0, np.int64))
         ends = np.concatenate([[0], np.cumsum(size)])[np.cumsum(counts)]
         bounds = np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])
-        source = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
         ids = np.full(int(bounds[-1]), end_id, np.uint32)
-        body = np.ones(len(ids), bool)
-        body[bounds[1:] - 1] = False
-        ids[body] = self._ids[source]
+        inside = np.ones(len(ids), bool)
+        inside[bounds[1:] - 1] = False
+        ids[inside] = body
         return ids, bounds
 
 
