@@ -4,8 +4,6 @@ import math
 import os
 
 import numpy as np
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from visitflow.operators import forecast, graph, sketches, stats
