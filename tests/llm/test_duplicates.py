@@ -98,6 +98,18 @@ def test_near_duplicate_vectors_match_brute_force(spark, monkeypatch):
     assert got == {i: (count[i], want[i], want[i] == i) for i in range(len(rows))}
 
 
+def test_links_across_lists_of_a_group_that_varies_in_few_directions(spark):
+    rng = np.random.default_rng(7)
+    size, count = 256, 1500
+    axes = np.linalg.qr(rng.normal(size=(size, 3)))[0].T
+    x = (axes[0] + rng.uniform(-0.4, 0.4, (count, 2)) @ axes[1:]).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    got = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(frame).collect()}
+    assert got == dict(enumerate(linked.sum(1) - 1))
+
+
 def test_no_usable_vectors(spark):
     kind = "vec_id long, embedding array<float>, label int"
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], kind)).collect() == []

@@ -30,8 +30,6 @@ SAMPLE = 10_000
 PARTS, CODES = 8, 256
 # Rows of one list that are compared with those of another in one task.
 TILE = 1024
-# Borders are searched to this many deviations of a random direction, where that is less than the whole distance.
-DEVIATIONS = 6
 
 
 class Codebook(NamedTuple):
@@ -140,7 +138,6 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
     book = fit_codebook(unit_rows(sample, size), max(1, round(math.sqrt(sizes["count"]) / 8)))
     shared = spark.sparkContext.broadcast(book)
     distance = math.sqrt(2 - 2 * least)
-    margin = distance * min(1, DEVIATIONS / math.sqrt(size))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = shared.value
@@ -152,7 +149,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
             rest = x - book.lists[home]
             code = np.stack([_distances(rest[:, p], v).argmin(1) for p, v in zip(book.parts, book.codes, strict=True)], 1)
             error = rest - np.concatenate([v[c] for v, c in zip(book.codes, code.T, strict=True)], 1)
-            near = away - away.min(1, keepdims=True) <= margin * between[home] + 1e-9
+            near = away - away.min(1, keepdims=True) <= distance * between[home] + 1e-9
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), batch.column(3), pa.array(home, pa.int32()),
                  pa.array([np.flatnonzero(n) for n in near], pa.list_(pa.int32())),
