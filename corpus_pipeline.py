@@ -15,6 +15,10 @@ from visitflow.session import new_work_dir
 from visitflow.sources.tables import read_table
 
 
+# Names each row within a stage, as document ids can be null or repeated.
+ROW = "stage_row"
+
+
 def _stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder; joins with it then know its size."""
     path = new_work_dir(df.sparkSession, "stage")
@@ -22,28 +26,45 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that it stays the same."""
+    return _stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose row isn't in ``found``, where it is called ``doc_id``."""
+    return docs.join(_stored(found.select(F.col("doc_id").alias(ROW))), ROW, "left_anti").drop(ROW)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without text in any language go."""
-    found = language.predict_language(docs, language.learn_profiles(docs))
-    return docs.join(_stored(found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id")), "doc_id", "left_anti")
+    docs = _numbered(docs)
+    found = language.predict_language(docs, language.learn_profiles(docs), ROW)
+    return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates stays."""
-    return docs.join(_stored(minhash.near_duplicates(docs).where("not kept").select("doc_id")), "doc_id", "left_anti")
+    """Of each group of near duplicates the document with the smallest id stays; rows without an id come last."""
+    docs = _numbered(docs)
+    groups = minhash.near_duplicates(docs, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW)
+    first = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(place).alias("first"))
+    return docs.join(_stored(first.select(f"first.{ROW}")), ROW, "left_semi").drop(ROW)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat a passage of a benchmark go."""
-    found = fmindex.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(_stored(found.where("n_hit > 0").select("doc_id")), "doc_id", "left_anti")
+    docs = _numbered(docs)
+    found = fmindex.find_contamination(docs, read_table(spark, data_dir, "benchmark"), id_col=ROW)
+    return _without(docs, found.where("n_hit > 0"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Personal data is replaced by its kind."""
-    found = _stored(pii.find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", "spans"))
+    rows = _numbered(docs)
+    found = _stored(pii.find_personal_data(rows, ROW).where(F.size("spans") > 0).select(F.col("doc_id").alias(ROW), "spans"))
     text = pii.redacted(F.col("text"), F.col("spans"))
-    return (docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(text))
+    return (rows.join(found, ROW, "left").withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(text))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
