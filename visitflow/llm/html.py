@@ -4,7 +4,11 @@ Markup is stripped so that every block becomes one line. The text lengths of
 neighbouring lines are summed over a sliding window: the sum surges where the
 main text begins and dives where it ends, and the lines between are kept.
 Lines in elements that mark themselves as something else (menus, adverts,
-comments and so on) and lines outside a marked article count as empty.
+comments and so on) count as empty.
+
+The longest stretch of such text is the main block. If it lies in a marked
+article, articles are kept whole, with their short lines, and nothing else is;
+if it lies outside, articles are only teasers and are left out.
 """
 
 from __future__ import annotations
@@ -51,16 +55,17 @@ def _is_aside(name: str, rest: str, in_article: bool) -> bool:
     return bool(words & _ASIDE_MARKS) or ("header" in words and not in_article)
 
 
-def page_lines(html: str) -> list[tuple[str, bool, bool]]:
-    """The text of each block, whether it lies in an article, and whether it can't be main text.
+def page_lines(html: str) -> list[tuple[str, int, bool]]:
+    """The text of each block, the number of the article it lies in or 0, and whether it can't be main text.
 
     Outside an article a line that holds only links can't be main text either.
     """
-    lines: list[tuple[str, bool, bool]] = []
+    lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    open_elements: list[tuple[str, bool, bool]] = []
+    open_elements: list[tuple[str, int, bool]] = []
     names: Counter = Counter()
-    article = aside = plain = False
+    article = articles = 0
+    aside = plain = False
 
     def end_line() -> None:
         nonlocal plain
@@ -103,7 +108,9 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
                 article, aside = was_article, was_aside
             open_elements.append((name, article, aside))
             names[name] += 1
-            inner = (article or name in _ARTICLE, (aside and name != "main") or _is_aside(name, token["rest"], article))
+            if name in _ARTICLE and not article:
+                articles += 1
+            inner = (article or (articles if name in _ARTICLE else 0), (aside and name != "main") or _is_aside(name, token["rest"], article))
             if inner != (article, aside):
                 end_line()
                 article, aside = inner
@@ -112,17 +119,33 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
     return lines
 
 
+def _loud(length: np.ndarray) -> np.ndarray:
+    """Lines between a surge and a dive of the text."""
+    sums = np.convolve(length, np.ones(WINDOW, int))    # sums[i] covers the lines up to i
+    return np.convolve(sums >= min(SURGE, sums.max()), np.ones(WINDOW, int), "valid") > 0
+
+
 def main_text(html: str | None) -> str:
     """The lines between surges and dives of the text, joined by line feeds."""
     lines = page_lines(html or "")
-    marked = any(article and not aside for _, article, aside in lines)
-    # A line of a marked article is main text however short it is.
-    length = np.array([0 if aside or article < marked else len(text) + SURGE * article for text, article, aside in lines])
+    length = np.array([0 if aside else len(text) for text, _, aside in lines])
     if not length.any():
         return ""
-    sums = np.convolve(length, np.ones(WINDOW, int))    # sums[i] covers the lines up to i
-    loud = np.convolve(sums >= min(SURGE, sums.max()), np.ones(WINDOW, int), "valid") > 0
-    return "\n".join(text for (text, _, _), n, keep in zip(lines, length, loud, strict=True) if n and keep)
+    article = np.array([number for _, number, _ in lines])
+    loud = _loud(length)
+    keep = loud & (length > 0)
+    if article.any():
+        stretch = np.cumsum(~loud)
+        sizes: Counter = Counter()
+        for number, at, n in zip(article[keep].tolist(), stretch[keep].tolist(), length[keep].tolist(), strict=True):
+            sizes[number, at] += n
+        number, _ = max(sizes, key=lambda k: (sizes[k], k[0] > 0))
+        if number:
+            keep = (article > 0) & (length > 0)
+        else:
+            length[article > 0] = 0
+            keep = _loud(length) & (length > 0)
+    return "\n".join(text for (text, _, _), kept in zip(lines, keep, strict=True) if kept)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
