@@ -1,11 +1,11 @@
 """Personal data in texts: fixed forms, and what their contexts reveal.
 
 Emails, IP addresses, payment cards and phone numbers are found by form. They
-are also the seeds of a search by context: the word before a seed is a
-pattern, patterns and the values after them form a graph, and trust flows over
+are also the seeds of a search by context: the one to three words before a
+seed are patterns, patterns and the values after them form a graph, and trust flows over
 it in rounds. A pattern is as good as the share of its occurrences that
 precede trusted values; a value is as good as its patterns. Number-like words
-after patterns that end up trusted are personal data as well, whatever their
+and groups of digits after patterns that end up trusted are personal data as well, whatever their
 form.
 
 Everything runs as column expressions, joins and aggregates.
@@ -35,11 +35,14 @@ _CARD = r"[0-9](?<![0-9][0-9])(?<![0-9][\x20-][0-9])(?:[\x20-]?[0-9]){11,18}+(?!
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # A word with six digits or more.
 _IDENTIFIER = r"[0-9A-Za-z@._+/-](?<![0-9A-Za-z@._+/-]{2})(?<=(?=(?:[A-Za-z@._+/-]*+[0-9]){6}).)[0-9A-Za-z@._+/-]*+(?<![./-])"
-_CONTEXT = r"(\S+)\s+[\"'(]?\z"
+# Groups of digits, six digits or more, joined by single spaces, hyphens or brackets; no part of a longer word.
+_GROUPS = (r"(?<![0-9A-Za-z@._+/-])(?=(?:[\x20()-]*+[0-9]){6})(?:\([0-9]++\)[\x20-]?)?+[0-9]++"
+           r"(?:(?:[\x20-]?\([0-9]++\)[\x20-]?|[\x20-])[0-9]++)*+(?![./-]?[0-9A-Za-z@_+/])")
+_CONTEXT = r"(?<!\S)((?:\S+\s+){0,2}\S+)\s+[\"'(]?\z"
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
-    """All matches in order: start, kind, end, value and the word before.
+    """All matches in order: start, kind, end, value and up to three words before.
 
     Places are summed up in blocks and then over blocks, which keeps texts
     with very many matches from copying a long array for each of them.
@@ -49,7 +52,7 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["value"]), F.lit(0))
-        context = F.lower(F.regexp_extract(F.substring(part["gap"], -60, 60), _CONTEXT, 1))
+        context = F.lower(F.regexp_extract(F.substring(part["gap"], -90, 90), _CONTEXT, 1))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(F.struct(
             start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"),
             context.alias("context")))).alias("found"))
@@ -92,20 +95,39 @@ def base_matches(text: Column) -> Column:
         F.when(text.contains("+"), F.filter(_matches(text, _PHONE, 3), lambda m: digits(m).between(9, 15))).otherwise(none)))
 
 
+def _patterns(context: Column) -> Column:
+    """The last word of a context, the last two and the last three."""
+    words = F.split(context, r"\s+")
+    return F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, -n, n), " "))
+
+
+def _phrases(text: Column) -> Column:
+    """All runs of one to three words."""
+    space = F.lit(" ")
+
+    def runs(words: Column) -> Column:
+        # A run past the end of the text is null.
+        return F.flatten(F.transform(words, lambda word, i: F.array(
+            word, F.concat(word, space, F.get(words, i + 1)), F.concat(word, space, F.get(words, i + 1), space, F.get(words, i + 2)))))
+
+    return F.flatten(F.transform(F.array(F.split(F.lower(text), r"\s+")), runs))
+
+
 def trusted_patterns(matches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Words that mostly precede personal data, with the kind they announce.
+    """Runs of one to three words that mostly precede personal data, with the kind they announce.
 
     ``matches`` holds ``kind`` (null for number-like words of no fixed form),
     ``value`` and ``context``; ``texts`` holds the texts they come from.
     """
-    links = (matches.where("context <> ''").groupBy("context", "value")
+    links = (matches.where("context <> ''").withColumn("context", F.explode(_patterns(F.col("context")))).groupBy("context", "value")
              .agg(F.count("*").alias("n"), F.max("kind").alias("kind")))
-    # Only words before enough different seeds can become patterns.
+    # Only what stands before enough different seeds can become patterns.
     known = (links.where("kind is not null").groupBy("context").agg(F.count("*").alias("seeds"), F.mode("kind").alias("announces"))
              .where(F.col("seeds") >= PATTERN_VALUES))
-    used = (texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context")).groupBy("context").agg(F.count("*").alias("used"))
-            .join(known, "context"))
     stored = lambda df: _stored(df, "patterns")
+    known = stored(known)
+    used = (texts.select(F.explode(_phrases(F.col("text"))).alias("context")).join(known.select("context"), "context")
+            .groupBy("context").agg(F.count("*").alias("used")).join(known, "context"))
     links = stored(links.join(used, "context").select("context", "value", "n", "used", "announces", F.col("kind").isNotNull().alias("seed")))
     values = links.groupBy("value").agg(F.max("seed").cast("double").alias("trust"), F.max("seed").alias("seed"))
     for _ in range(ROUNDS):
@@ -136,14 +158,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found = _stored(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", base_matches(F.col("text")).alias("base"),
-                                 _matches(F.col("text"), _IDENTIFIER, -1).alias("words"))
+                                 _matches(F.col("text"), f"{_GROUPS}|{_IDENTIFIER}", -1).alias("words"))
                     .withColumn("words", F.filter("words", lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))), "matches")
 
     words = found.select("row", F.explode("words").alias("word"))
     seeds = found.select(F.explode("base").alias("match")).select("match.kind", "match.value", "match.context")
     patterns = trusted_patterns(seeds.union(words.select(F.lit(None).cast("int"), "word.value", "word.context")), texts)
-    more = (words.join(patterns, F.col("word.context") == F.col("context"))
-            .groupBy("row").agg(F.collect_list(F.struct("word.start", F.col("announces").alias("kind"), "word.end")).alias("more")))
+    # Of several patterns before a value the longest names its kind.
+    more = (words.select("row", "word.start", "word.end", F.explode(_patterns(F.col("word.context"))).alias("context")).join(patterns, "context")
+            .groupBy("row", "start", "end").agg(F.max_by("announces", F.length("context")).alias("kind"))
+            .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("more")))
     plain = F.transform("base", lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m["end"].alias("end")))
     return (found.select("row", "doc_id", plain.alias("base")).join(more, "row", "left")
             .select("doc_id", "base", F.when(F.col("more").isNull(), F.col("base"))
