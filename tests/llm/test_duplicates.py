@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from visitflow.llm import vectors
 from visitflow.llm.components import connected_components
@@ -73,6 +74,11 @@ def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_similarities_that_bands_would_miss_are_refused(spark):
+    with pytest.raises(ValueError, match="80 or more"):
+        near_duplicates(spark.createDataFrame([], "doc_id long, text string"), percent=79)
+
+
 def test_near_duplicate_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE", 40)
     rng = np.random.default_rng(4)

@@ -175,8 +175,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     Document ids must be distinct; rows without one are left out. A null text,
     or one without words, has an empty set and links with nothing. A text of
     fewer than ``words`` words is one shingle. Other columns are ignored, and
-    an empty table gives an empty result.
+    an empty table gives an empty result. ``percent`` must be 80 or more, as
+    bands and sketches would miss links of less similar documents.
     """
+    if percent < 80:
+        raise ValueError("percent must be 80 or more")
     spark = docs.sparkSession
     docs = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .where("doc_id is not null"))
