@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.llm import (fmindex, html, language, minhash, packing, pii, quality, tokenfile,
-                           vectors)
+from visitflow.llm import (divergence, fmindex, html, language, minhash, packing, pii, quality,
+                           repetition, tokenfile, vectors)
 from visitflow.llm.tokens import read_tokenizer
 from visitflow.session import new_work_dir
 from visitflow.sources.tables import read_table
@@ -15,6 +15,8 @@ from visitflow.sources.tables import read_table
 LABELLED_ROWS = 4000
 # Scores from which a document counts as good.
 GOOD = 0.3
+# Shorter texts are rejected, and so are texts with more than this percentage of words in repeated sequences.
+FEWEST_WORDS, REPEATED_WORDS = 50, 50
 
 
 def _fold(folds: int) -> Column:
@@ -79,3 +81,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     found = fmindex.find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def text_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are long enough and don't repeat themselves too much."""
+    failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_WORDS * F.col("n_words"))
+    return (repetition.measure_repetition(read_table(spark, data_dir, "documents"))
+            .withColumns({"base_failed": failed, "kept": ~failed & (F.col("excess") <= 1)}))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their use of terms, and by which terms."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
