@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("pings", "cell_area_lines", "residence_lines", "skip_subscribers", "trip_changes",
-          "profiles", "profile_inserts")
+          "profiles", "profile_inserts", "area_change_lines", "season_pings")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

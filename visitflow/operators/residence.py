@@ -75,6 +75,24 @@ def daily_visits(intervals: DataFrame, residence: DataFrame, month_id: str = DEF
     return attach_work_region(intervals, snapshot)
 
 
+def visits_last_known(intervals: DataFrame, residence: DataFrame) -> DataFrame:
+    """Visits with the subscriber's latest record from before the month of the visit.
+
+    That month may lie any distance back and differ between subscribers; of
+    several lines of it the one with the largest residence, then workplace,
+    counts, so no visit is repeated. ``residence_month`` names it; it is null,
+    and the work region '0', for subscribers without an earlier record.
+    Records are gathered per subscriber first, one for each month, so the
+    visits are joined once and on equal subscribers only.
+    """
+    months = residence.dropna(subset=["msisdn", "month_id"]).groupBy("msisdn", "month_id").agg(F.max(F.struct("residence", "workplace")).alias("record"))
+    records = months.groupBy("msisdn").agg(F.collect_list(F.struct("month_id", "record")).alias("records"))
+    earlier = F.filter("records", lambda r: r["month_id"] < F.substring("day_id", 1, 6))
+    region = work_region(F.col("county_code"), F.coalesce("last.record.residence", F.lit(UNKNOWN)), F.coalesce("last.record.workplace", F.lit(UNKNOWN)))
+    return (intervals.join(records, "msisdn", "left").withColumn("last", F.array_max(earlier))
+            .select(*intervals.columns, region.alias("work_region_code"), F.col("last.month_id").alias("residence_month")))
+
+
 def day_months(days: DataFrame, policy: str, fixed_month: str = DEFAULT_RES_MONTH) -> DataFrame:
     """``day_id, month_id``: the snapshot month a policy picks for each day."""
     if policy not in POLICIES:

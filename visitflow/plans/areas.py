@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.dates import day_date
 from visitflow.operators.lookup import OUTSIDE
-from visitflow.operators import forecast, graph, ranking, residence, sketches, stats, trajectory
+from visitflow.operators import (crowds, forecast, graph, ranking, residence, sketches, smoothing,
+                                 stats, trajectory)
 from visitflow.plans.common import closed_intervals, tagged_pings, visits
 from visitflow.sources import tables
 
@@ -239,3 +240,13 @@ def overnight_stays(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("msisdn", F.col("last").alias("area_id"), F.explode(F.sequence("day", F.col("next_day") - 1)).alias("night")))
     return stays.groupBy(F.date_format(F.date_from_unix_date(F.col("night").cast("int")), "yyyyMMdd").alias("night"), "area_id").agg(
         F.count_distinct("msisdn").alias("guests"))
+
+
+def area_peak_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most people inside each area at one moment of each day, and when, to hold against its capacity."""
+    return crowds.peak_presence(closed_intervals(spark, data_dir))
+
+
+def area_stays_smoothed(spark: SparkSession, data_dir: str, switch_cost: int = smoothing.SWITCH_COST) -> DataFrame:
+    """Stays with brief handover flips to other cells removed, so that one long stay isn't cut into many."""
+    return smoothing.smoothed_stays(tagged_pings(spark, data_dir), switch_cost)

@@ -45,3 +45,10 @@ def visits(spark: SparkSession, data_dir: str, month_id: str = residence.DEFAULT
 def closed_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
     return visit_intervals(spark, data_dir).where(F.col("trip_flag") == trajectory.CLOSED)
+
+
+def season_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits over the longer ping feed, which covers weeks."""
+    valid = validate.validate_pings(tables.read_season_pings(spark, data_dir), tables.read_skip_subscribers(spark, data_dir))
+    tagged = lookup.tag_areas(valid, area_lookup(spark, data_dir))
+    return trajectory.daily_visit_intervals(trajectory.hourly_change_points(tagged))

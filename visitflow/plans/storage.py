@@ -9,9 +9,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-from visitflow.operators import residence
+from visitflow.operators import residence, trajectory
 from visitflow.plans import jobs
 from visitflow.session import new_work_dir
 from visitflow.sinks import catalog, text
@@ -109,6 +109,26 @@ def daily_visits(spark: SparkSession, data_dir: str, month_id: str = residence.D
     return rows
 
 
+def daily_visits_colocated(spark: SparkSession, data_dir: str, month_id: str = residence.DEFAULT_RES_MONTH,
+                           buckets: int | None = None) -> DataFrame:
+    """Daily visits from change points and a home/work snapshot that both lie in buckets by subscriber.
+
+    Once stored so, any number of days is built and joined without moving the
+    snapshot, which is as large as the number of subscribers. ``buckets``
+    defaults to the session's shuffle partitions.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def stored(df: DataFrame, kind: str) -> DataFrame:
+        return catalog.write_bucketed(df, _table_name(kind), new_work_dir(spark, kind), "msisdn", buckets)
+
+    pings, conf, skip = _inputs(spark, data_dir)
+    changes = stored(jobs.hourly_changes_from_inputs(pings, conf, skip), "changes")
+    lines = tables.read_residence_lines(spark, data_dir).where(F.col("month_id") == month_id)
+    snapshot = stored(residence.parse_residence(lines), "snapshot")
+    return residence.daily_visits(trajectory.daily_visit_intervals(changes), snapshot, month_id)
+
+
 def daily_job_for_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY,
                       month_id: str = residence.DEFAULT_RES_MONTH) -> DataFrame:
     """The daily job launched for one ``yyyyMMdd`` day."""

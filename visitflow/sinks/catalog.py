@@ -50,6 +50,16 @@ def register_parquet_table(spark: SparkSession, name: str, columns_ddl: str,
               f"{part} LOCATION '{_quote_path(location)}'{props}")
 
 
+def write_bucketed(df: DataFrame, name: str, location: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` as a table in ``buckets`` by ``key``, one sorted file each, and return it as read from there.
+
+    Tables with as many buckets of the same key join on it, and group by it, without a shuffle.
+    """
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", location)
+     .saveAsTable(_check_name(name)))
+    return df.sparkSession.table(name)
+
+
 def sync_partitions(spark: SparkSession, name: str) -> None:
     """Make the catalog list exactly the partition folders present in storage.
 

@@ -44,6 +44,11 @@ def read_skip_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "skip_subscribers")
 
 
+def read_season_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longer and thinner ping feed, with the columns of pings."""
+    return read_table(spark, data_dir, "season_pings").select(*PING_COLUMNS)
+
+
 def read_cell_area_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cell_area_lines").select("seq", "line")
 
