@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators import keyed
+from visitflow.operators.sizing import broadcast_if_small
 from visitflow.session import new_work_dir
 from visitflow.sinks import catalog
 from visitflow.sources import tables
@@ -29,6 +30,12 @@ def current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGED_DDL = "ts BIGINT, uuid STRING, rider STRING, driver STRING, fare DOUBLE, batch_seq INT, city STRING"
 
 
+def merged_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """The current rows of the keyed table ``name``, created empty unless it exists."""
+    catalog.register_parquet_table(spark, name, MERGED_DDL, ("city",), location, TRIP_PROPERTIES)
+    return spark.table(name).select(*keyed.TRIP_COLUMNS)
+
+
 def merge_into_table(spark: SparkSession, name: str, location: str, changes: DataFrame) -> DataFrame:
     """Merge change records into the keyed table ``name`` and return its current rows.
 
@@ -36,16 +43,17 @@ def merge_into_table(spark: SparkSession, name: str, location: str, changes: Dat
     the same tie rules, and merging the same changes again changes nothing.
     Only the cities that the changes touch are read and rewritten, each into a
     new folder that the catalog then names as the place of its partition.
+    Large cities are split over several tasks, small ones share a task.
     """
-    catalog.register_parquet_table(spark, name, MERGED_DDL, ("city",), location, TRIP_PROPERTIES)
+    merged_table(spark, name, location)
     touched = changes.select("city").distinct()
-    stored = spark.table(name).join(F.broadcast(touched.withColumnRenamed("city", "new")),  # one row per city
+    stored = spark.table(name).join(broadcast_if_small(touched.withColumnRenamed("city", "new")),
                                     F.col("city").eqNullSafe(F.col("new")), "left_semi")
     version = f"{location.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
     (keyed.merge_batch(stored, changes).select("ts", "uuid", "rider", "driver", "fare", "batch_seq", "city")
-     .repartition("city").write.partitionBy("city").parquet(version))
+     .hint("rebalance", "city").write.partitionBy("city").parquet(version))
     catalog.place_partitions(spark, name, "city", version)
-    return spark.table(name).select(*keyed.TRIP_COLUMNS)
+    return merged_table(spark, name, location)
 
 
 def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

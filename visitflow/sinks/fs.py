@@ -1,7 +1,7 @@
 """File-system metadata calls through Spark's Hadoop configuration.
 
-Only listing, existence checks and folder creation are offered; data is
-always written by Spark's writers.
+Only listing, existence checks and the creation of folders and empty files
+are offered; data is always written by Spark's writers.
 """
 
 from __future__ import annotations
@@ -32,3 +32,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def fill_up_files(spark: SparkSession, folder: str, ending: str, count: int) -> None:
+    """Create ``folder`` if missing, and empty files in it until it has ``count`` that end in ``ending``."""
+    fs, p = _fs(spark, folder)
+    fs.mkdirs(p)
+    there = sum(s.isFile() and s.getPath().getName().endswith(ending) for s in fs.listStatus(p))
+    for i in range(there, count):
+        fs.create(_fs(spark, f"{folder}/part-empty-{i:05}{ending}")[1], True).close()

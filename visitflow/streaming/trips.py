@@ -1,12 +1,9 @@
 """Keyed trip table maintained from a stream of change records.
 
-Every micro-batch is merged into the table under the upsert rules (largest
-version wins; an older version never replaces a newer one). The merged
-table is written as a new version folder, partitioned by city, and the
-version is committed by a marker written after it; readers take the latest
-committed version. A replayed micro-batch (after a stop, even one during a
-commit) merges into the last version committed before it, and since merging
-is idempotent it rewrites the same version.
+Every micro-batch is merged into the keyed table as a batch of changes would
+be: only the cities it touches are written, each into a new folder, which the
+catalog then names as the place of that city. A stop before that leaves a
+folder that no reader sees, and merging a micro-batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -14,55 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.operators import keyed
-from visitflow.sinks import fs
+from visitflow.plans.trips import merge_into_table, merged_table
+from visitflow.session import new_work_dir
 from visitflow.streaming.runner import run_query
-from visitflow.streaming.sources import trip_change_stream
+from visitflow.streaming.sources import TRIP_CHANGE_DDL, trip_change_stream
 
-TABLE_DDL = "ts BIGINT, uuid STRING, rider STRING, driver STRING, fare DOUBLE, batch_seq INT, city STRING"
 
-
-class TripMerger:
-    """foreachBatch handler merging change records into versioned table folders."""
-
-    def __init__(self, spark: SparkSession, table_dir: str):
-        self.spark = spark
-        self.table_dir = table_dir.rstrip("/")
-
-    def committed(self) -> list[int]:
-        return sorted(int(n.split("=", 1)[1]) for n in fs.list_dirs(self.spark, f"{self.table_dir}/_commits")
-                      if n.startswith("batch="))
-
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.table_dir}/version={batch_id:012d}"
-
-    def current(self, before: int | None = None) -> DataFrame | None:
-        ids = [b for b in self.committed() if before is None or b < before]
-        if not ids:
-            return None
-        path = self.version_path(ids[-1])
-        return self.spark.read.schema(TABLE_DDL).option("basePath", path).parquet(path)
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        base = self.current(before=batch_id)
-        if base is None:
-            base = self.spark.createDataFrame([], TABLE_DDL)
-        merged = keyed.merge_batch(base, batch.select(*keyed.CHANGE_COLUMNS))
-        merged.write.mode("overwrite").partitionBy("city").parquet(self.version_path(batch_id))
-        fs.mkdirs(self.spark, f"{self.table_dir}/_commits/batch={batch_id}")
-
-    def table(self) -> DataFrame:
-        current = self.current()
-        if current is None:
-            return self.spark.createDataFrame([], TABLE_DDL).select(*keyed.TRIP_COLUMNS)
-        return current.select(*keyed.TRIP_COLUMNS)
-
-
-def run_trip_merge_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+def run_trip_merge_stream(spark: SparkSession, source_dir: str, table: str, location: str, checkpoint_dir: str,
                           max_files_per_trigger: int | None = 1, max_batches: int | None = None,
                           timeout_seconds: int | None = None) -> DataFrame:
-    """Merge all change files available now (or ``max_batches`` micro-batches); return the table."""
-    merger = TripMerger(spark, table_dir)
+    """Merge all change files available now (or ``max_batches`` micro-batches) into ``table``; return its rows."""
+    def merge(batch: DataFrame, _: int) -> None:
+        # Spark plans micro-batches without adaptive execution, which splits large cities; stored changes get it.
+        path = new_work_dir(spark, "trip-changes")
+        batch.select(*keyed.CHANGE_COLUMNS).write.parquet(path)
+        merge_into_table(spark, table, location, spark.read.schema(TRIP_CHANGE_DDL).parquet(path))
+
     stream = trip_change_stream(spark, source_dir, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(merger.process_batch).option("checkpointLocation", checkpoint_dir)
-    run_query(writer, max_batches, timeout_seconds)
-    return merger.table()
+    run_query(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), max_batches, timeout_seconds)
+    return merged_table(spark, table, location)
