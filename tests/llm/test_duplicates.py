@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from visitflow.llm import vectors
+from visitflow.llm import minhash, vectors
 from visitflow.llm.components import connected_components
 from visitflow.llm.minhash import near_duplicates
 
@@ -70,6 +70,30 @@ def test_near_duplicates_match_brute_force(spark):
         assert got == {d: (len(s), want[d], want[d] == d) for d, s in sets.items()}
 
 
+def test_alike_documents_that_are_not_linked(spark, monkeypatch):
+    """A large bucket, in many tiles, of documents about 0.7 similar with a few links among them."""
+    monkeypatch.setattr(minhash, "TILE_DOCS", 20)
+    rng = random.Random(12)
+    base = [f"w{i}" for i in range(120)]
+    rows = [edited(base, 5, rng) for _ in range(150)]
+    rows += [edited(r, 1, rng) for r in rows[:30]]
+    docs = [(i, " ".join(r)) for i, r in enumerate(rows)]
+    sets = {i: shingles(t, 5) for i, t in docs}
+    want = reachable(sets, [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])])
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == want and len({*want.values()}) > 20
+
+
+def test_repeated_ids_are_rows_of_their_own(spark):
+    docs = spark.createDataFrame([(7, "a b c"), (7, "a b c"), (5, "A b c"), (7, "other"), (9, None), (9, None)], "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates(docs).collect())) == [
+        (5, 1, 5, True), (7, 1, 5, False), (7, 1, 5, False), (7, 1, 7, True), (9, 0, 9, True), (9, 0, 9, True)]
+    rows = spark.createDataFrame([(3, [1.0, 2.0], 1), (3, [1.0, 2.0], 1), (4, [2.0, 4.0], 1), (8, [1.0, 2.0, 3.0], 1), (9, [1.0, 2.0, 3.0], 1)],
+                                 "vec_id long, embedding array<double>, label int")
+    assert sorted(map(tuple, vectors.near_duplicate_vectors(rows).collect())) == [
+        (3, 2, 3, False), (3, 2, 3, True), (4, 2, 3, False), (8, 1, 8, True), (9, 1, 8, False)]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
@@ -88,7 +112,7 @@ def test_near_duplicate_vectors_match_brute_force(spark, monkeypatch):
         near = x[0] + rng.normal(size=(120, 24)) * 0.12 * np.linalg.norm(x[0]) / math.sqrt(24)  # a large group of near copies
         pairs = x[1:40] * rng.uniform(0.1, 9, (39, 1)) + rng.normal(size=(39, 24)) * 0.1
         rows += [(v.tolist(), label) for v in np.concatenate([x, near, pairs, x[:5], x[:5]])]
-    bad = [None, [], [0.0] * 24, [math.nan] * 24, [math.inf] + [1.0] * 23, [None] + [1.0] * 23, [1.0] * 3]
+    bad = [None, [], [0.0] * 24, [math.nan] * 24, [math.inf] + [1.0] * 23, [None] + [1.0] * 23]
     rows += [(v, 1) for v in bad + bad]
     frame = spark.createDataFrame([(i, v, n, "x") for i, (v, n) in enumerate(rows)],
                                   "vec_id long, embedding array<float>, label int, copies string")

@@ -7,7 +7,8 @@ searched backwards at once, a word at a time; the places found are merged into
 the spans to remove.
 
 Words that no window holds can't be part of a match. They only end a run of
-words, and runs shorter than the shortest window are left out of the index.
+words, and runs shorter than the shortest window are left out of the index. So
+the index of a shard holds only those stretches of it that could match.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Words of test items that are searched in one pass over the documents.
-PASS_WORDS = 4_000_000
+from visitflow.session import new_work_dir
+
+# Words of test items that are searched in one pass over the documents; they take some 600 bytes each.
+PASS_WORDS = 250_000
 # Words of documents in one shard's index.
 SHARD_WORDS = 2_000_000
 SAMPLE = 8
@@ -248,11 +251,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, i
     """
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), text_col)
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("null")).alias("item"), F.col(text_col).alias("text"))
-    passes = [_search(docs, phrases) for phrases in _passes(items, width)]
-    found = passes[0]
-    if len(passes) > 1:
-        for more in passes[1:]:
-            found = found.union(more)
+    groups = _passes(items, width)
+    phrases, more = next(groups), next(groups, None)
+    found = _search(docs, phrases)
+    if more:
+        # Each pass is written before the next group of items is read, so only two are held at a time.
+        path = new_work_dir(docs.sparkSession, "passes")
+        found.write.parquet(path)
+        while more:
+            _search(docs, more).write.mode("append").parquet(path)
+            more = next(groups, None)
+        found = docs.sparkSession.read.parquet(path)
         found = found.groupBy("row", "doc_id", "n_words").agg(
             *(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))

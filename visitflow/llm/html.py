@@ -4,7 +4,7 @@ Markup is stripped so that every block becomes one line. The text lengths of
 neighbouring lines are summed over a sliding window: the sum surges where the
 main text begins and dives where it ends, and the lines between are kept.
 Lines in elements that mark themselves as something else (menus, adverts,
-comments and so on) count as empty.
+comments and so on) count as empty, unless they hold most of the page's text.
 
 The longest stretch of such text is the main block. If it lies in a marked
 article, articles are kept whole, with their short lines, and nothing else is;
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 WINDOW = 3
 # Characters in a window from which it counts as main text.
 SURGE = 80
+# Characters from which an element that holds most of a page's text is its body, not a sidebar or advert.
+BODY = 400
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -40,37 +42,41 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
 _ASIDE = frozenset("nav footer aside form menu dialog button head".split())
-# Words in an element's class, id or role that mark it as something other than main text.
-_ASIDE_MARKS = frozenset("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent "
-                         "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup "
-                         "promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar".split())
+# Whole names in an element's class, id or role that mark it as something other than main text.
+_ASIDE_MARKS = frozenset("ad ads ad-banner ad-slot advert advertisement adverts alert banner breadcrumb breadcrumbs comment comment-list "
+                         "comments comments-area consent cookie cookie-banner cookie-notice cookies disqus disqus_thread footer menu modal nav "
+                         "navbar navigation newsletter notice notices popup promo related related-posts replies share sharing sidebar signup "
+                         "site-footer site-header site-nav social social-links sponsor sponsored subscribe toolbar".split())
+# Marks of an article that only announces another page.
+_TEASER_MARKS = frozenset("card preview teaser".split())
 
 
-def _is_aside(name: str, rest: str, in_article: bool) -> bool:
-    if name in _ASIDE or (name == "header" and not in_article):
-        return True
+def _is_marked(name: str, rest: str, in_article: bool) -> bool:
     if not rest or name in ("html", "body", "main"):
         return False
-    words = {w for groups in _MARKS.findall(rest) for w in re.split(r"[\s_-]+", "".join(groups).lower())}
-    return bool(words & _ASIDE_MARKS) or ("header" in words and not in_article)
+    names = {w for groups in _MARKS.findall(rest) for w in "".join(groups).lower().split()}
+    return bool(names & _ASIDE_MARKS) or ("header" in names and not in_article) or (name == "article" and bool(names & _TEASER_MARKS))
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """The text of each block, the number of the article it lies in or 0, and whether it can't be main text.
+def page_lines(html: str, trusted: frozenset[int] = frozenset()) -> list[tuple[str, int, int]]:
+    """The text of each block, the number of the article it lies in or 0, and what keeps it from being main text.
 
-    Outside an article a line that holds only links can't be main text either.
+    That is 0 for nothing, -1 for the kind of its element, or the place in the
+    page of the outermost element whose name marks it as something else; the
+    marks of ``trusted`` elements don't count. Outside an article a line that
+    holds only links can't be main text either.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    open_elements: list[tuple[str, int, bool]] = []
+    open_elements: list[tuple[str, int, int]] = []
     names: Counter = Counter()
-    article = articles = 0
-    aside = plain = False
+    article = articles = aside = 0
+    plain = False
 
     def end_line() -> None:
         nonlocal plain
         if parts and (text := " ".join(unescape("".join(parts)).split())):
-            lines.append((text, article, aside or not (article or plain)))
+            lines.append((text, article, aside or (0 if article or plain else -1)))
         parts.clear()
         plain = False
 
@@ -110,7 +116,12 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             names[name] += 1
             if name in _ARTICLE and not article:
                 articles += 1
-            inner = (article or (articles if name in _ARTICLE else 0), (aside and name != "main") or _is_aside(name, token["rest"], article))
+            kind = 0 if name == "main" else aside
+            if name in _ASIDE or (name == "header" and not article):
+                kind = kind or -1
+            elif not kind and token.start() + 1 not in trusted and _is_marked(name, token["rest"], article):
+                kind = token.start() + 1
+            inner = (article or (articles if name in _ARTICLE else 0), kind)
             if inner != (article, aside):
                 end_line()
                 article, aside = inner
@@ -127,7 +138,18 @@ def _loud(length: np.ndarray) -> np.ndarray:
 
 def main_text(html: str | None) -> str:
     """The lines between surges and dives of the text, joined by line feeds."""
-    lines = page_lines(html or "")
+    lines, trusted = page_lines(html or ""), frozenset()
+    while True:
+        # An element that holds most of the text is no sidebar, whatever its name.
+        sizes: Counter = Counter()
+        for text, _, aside in lines:
+            sizes[aside] += len(text)
+        total = sum(size for aside, size in sizes.items() if aside >= 0)
+        large = [aside for aside, size in sizes.items() if aside > 0 and size >= BODY and 2 * size > total]
+        if not large:
+            break
+        trusted |= {*large}
+        lines = page_lines(html or "", trusted)
     length = np.array([0 if aside else len(text) for text, _, aside in lines])
     if not length.any():
         return ""
@@ -136,7 +158,7 @@ def main_text(html: str | None) -> str:
     keep = loud & (length > 0)
     if article.any():
         stretch = np.cumsum(~loud)
-        sizes: Counter = Counter()
+        sizes = Counter()
         for number, at, n in zip(article[keep].tolist(), stretch[keep].tolist(), length[keep].tolist(), strict=True):
             sizes[number, at] += n
         number, _ = max(sizes, key=lambda k: (sizes[k], k[0] > 0))

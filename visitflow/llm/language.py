@@ -8,23 +8,23 @@ ranking differs from least, summed over how far each sequence is out of place.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitflow.llm.workers import kept
+
 UNKNOWN = "und"
 PROFILE = 300
 # Distinct counts a task gathers before it hands them on.
 _PENDING = 500_000
 
 
-@lru_cache(1)
 def _letters() -> np.ndarray:
     """For every code point whether it is a letter."""
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    return kept("letters", lambda: np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000))
 
 
 def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:

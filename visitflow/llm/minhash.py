@@ -8,15 +8,16 @@ candidates, and a link counts only after both whole shingle sets are compared.
 
 Copies are linked first: documents of equal sets form one class, and only its
 smallest id is compared further. Within a bucket every document is compared
-with the bucket's smallest id; what remains apart after that is compared pair
-by pair. A large group of near copies therefore costs a few comparisons per
-document, not all pairs.
+with the bucket's smallest id. What remains apart after that is dealt into
+tiles of bounded size; a task counts the shared shingles of all pairs of two
+tiles at once and hands on a tree of the links it finds. A large group of near
+copies therefore costs a few comparisons per document, and one of documents
+that are alike but not linked never becomes a table of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -25,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitflow.llm.components import connected_components
+from visitflow.llm.components import connected_components, grouped_by_row, local_roots
+from visitflow.llm.workers import kept
 from visitflow.session import new_work_dir
 
 RING = 1 << 22
@@ -34,6 +36,8 @@ ROWS, BANDS = 5, 28     # a pair at similarity 0.8 shares a band with probabilit
 SKETCH_WORDS = SHIFTS // 64
 # Bits of 256 in which sketches may differ: 26 are expected at similarity 0.8, with a deviation of 5.
 SKETCH_BITS_APART = 56
+# Documents, and shingles of documents, in one side of a comparison.
+TILE_DOCS, TILE_SHINGLES = 512, 250_000
 _BLOCK = 1 << 20
 
 SIGNATURES = T.StructType([
@@ -53,22 +57,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-@lru_cache(1)
 def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random value per byte, and powers of an odd base and of its inverse modulo 2**64."""
-    base = 0x9E3779B97F4A7C15
-    up, down = np.full(_BLOCK, base, np.uint64), np.full(_BLOCK, pow(base, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-    return values, np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return kept("minhash", _make_tables)[:3]
 
 
-@lru_cache(1)
 def _permutations() -> tuple[np.ndarray, np.ndarray]:
     """The scattering permutation, and the shifted one continued past its end for all shifts."""
+    return kept("minhash", _make_tables)[3:]
+
+
+def _make_tables() -> tuple[np.ndarray, ...]:
+    base = 0x9E3779B97F4A7C15
+    up, down = np.full(_BLOCK, base, np.uint64), np.full(_BLOCK, pow(base, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
+    powers = np.multiply.accumulate(up), np.multiply.accumulate(down)
     rng = np.random.default_rng(20)
     scatter, ring = rng.permutation(RING).astype(np.uint32), rng.permutation(RING).astype(np.uint32)
-    return scatter, np.lib.stride_tricks.sliding_window_view(np.concatenate([ring, ring[:SHIFTS - 1]]), SHIFTS)
+    return values, *powers, scatter, np.lib.stride_tricks.sliding_window_view(np.concatenate([ring, ring[:SHIFTS - 1]]), SHIFTS)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -163,16 +170,116 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
+class _Members:
+    """Documents of one bucket, as arrays; ``tile`` is the one each was dealt to."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.ids, self.own, self.tile = (rows[c].to_numpy() for c in ("doc_id", "own", "tile"))
+        self.sketch = rows["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+        self.bands = rows["bands"].flatten().to_numpy().reshape(-1, BANDS)
+        self.sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]]
+
+
+def _links_of_tiles(rows: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A tree of the links between documents of two tiles of a bucket, or of one tile."""
+    docs = _Members(rows)
+    bucket, low, high = (rows[c][0].as_py() for c in ("bucket", "low", "high"))
+    one, other = np.flatnonzero(docs.tile == low), np.flatnonzero(docs.tile == high)
+    size = np.fromiter(map(len, docs.sets), np.int64, len(docs.sets))
+    a, b = size[one][:, None], size[other]
+    possible = (docs.own[one][:, None] != docs.own[other]) & (np.minimum(a, b) * 100 >= np.maximum(a, b) * percent)
+    if low == high:
+        possible = np.triu(possible, 1)
+    left, right = np.nonzero(possible)
+    left, right = one[left], other[right]
+    near = np.bitwise_count(docs.sketch[left] ^ docs.sketch[right]).sum(1) <= SKETCH_BITS_APART
+    left, right = left[near], right[near]
+    # A pair is compared in the first bucket it shares.
+    same = docs.bands[left] == docs.bands[right]
+    first = docs.bands[left, same.argmax(1)] == bucket
+    left, right = left[first], right[first]
+    if not len(left):
+        return left, right
+
+    involved, place = np.unique(np.concatenate([left, right]), return_inverse=True)
+    known, codes = np.unique(np.concatenate([docs.sets[i] for i in involved]), return_inverse=True)
+    codes = np.split(codes, np.cumsum(size[involved])[:-1])
+    own = np.zeros(len(known), bool)
+    linked = np.zeros(len(left), bool)
+    starts = np.flatnonzero(np.diff(left, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(left)]):
+        mine = codes[place[start]]
+        own[mine] = True
+        others = [codes[p] for p in place[len(left) + start:len(left) + end]]
+        both = np.add.reduceat(own[np.concatenate(others)], np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
+        linked[start:end] = 100 * both >= percent * (len(mine) + size[right[start:end]] - both)
+        own[mine] = False
+    roots = local_roots(len(docs.ids), left[linked], right[linked])
+    found = np.flatnonzero(roots != np.arange(len(roots)))
+    return docs.ids[found], docs.ids[roots[found]]
+
+
+def links_within_buckets(placed: DataFrame, signed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between documents of a bucket that belong to different groups (``own``) so far."""
+    spark = docs.sparkSession
+
+    def stored(df: DataFrame, purpose: str) -> DataFrame:
+        path = new_work_dir(spark, purpose)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    tiles = F.ceil(F.greatest(F.count("*") / TILE_DOCS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("tiles")
+    mixed = placed.groupBy("bucket").agg(F.min("own").alias("least"), F.max("own").alias("most"), tiles).where("least <> most")
+    placed = stored(placed.join(mixed, "bucket").select("bucket", "doc_id", "own", "tiles"), "mixed")
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), words).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+
+    sets = (docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+            .mapInArrow(shingles, "doc_id long, shingles binary").join(signed.select("doc_id", "sketch", "bands"), "doc_id"))
+    tile = F.pmod(F.xxhash64("doc_id"), "tiles").cast("int")
+    dealt = (placed.withColumn("tile", tile).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+             .select("bucket", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"), "tile", "doc_id", "own")
+             .join(stored(sets, "sets"), "doc_id"))
+    pair = ["bucket", "low", "high"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def links(groups: list[list[pa.RecordBatch]]) -> pa.RecordBatch:
+            found = [_links_of_tiles(pa.concat_batches(g), percent) for g in groups if g and sum(map(len, g)) > 1]
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *side])) for side in (zip(*found) if found else ((), ()))], names=["a", "b"])
+
+        for batch in batches:
+            keys = np.stack([batch[c].to_numpy() for c in pair], 1)
+            starts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+            parts = [batch.slice(start, end - start) for start, end in zip([0, *starts], [*starts, len(batch)]) if end > start]
+            groups = []
+            for part in parts:
+                if held and any(held[0][c][0] != part[c][0] for c in pair):
+                    groups.append(held)
+                    held = []
+                held.append(part)
+            yield links(groups)
+        yield links([held])
+
+    # Rows of one pair of tiles lie together, so many small buckets share a task.
+    return dealt.repartition(*pair).sortWithinPartitions(*pair, "doc_id").mapInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Groups of documents linked by ``100 * intersection >= percent * union`` of their shingle sets.
 
     One row per document: ``doc_id``, ``n_shingles`` (size of its set),
     ``component_id`` (the smallest id reachable over links, its own included)
-    and ``kept`` (whether that is the document itself). Words are runs of
+    and ``kept`` (whether it is the first one of its group). Words are runs of
     anything but ASCII white space, with A-Z in lower case.
 
-    Document ids must be distinct; rows without one are left out. A null text,
+    Rows that repeat an id are documents of their own, of which one is kept if
+    they are linked; rows without an id are left out. A null text,
     or one without words, has an empty set and links with nothing. A text of
     fewer than ``words`` words is one shingle. Other columns are ignored, and
     an empty table gives an empty result. ``percent`` must be 80 or more, as
@@ -180,9 +287,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """
     if percent < 80:
         raise ValueError("percent must be 80 or more")
-    spark = docs.sparkSession
     docs = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .where("doc_id is not null"))
+    return grouped_by_row(docs, "doc_id", lambda rows: _grouped(rows, words, percent))
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    spark = docs.sparkSession
     path = new_work_dir(spark, "signatures")
     signatures(docs, words).write.parquet(path)
     signed = spark.read.parquet(path)
@@ -213,17 +324,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     confirmed(tried, docs, words, percent).write.parquet(path)
     links = spark.read.parquet(path)
 
-    # Pairs of a bucket that are still apart.
+    # Documents of a bucket that are still apart.
     found = connected_components(links)
     placed = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("own"))
-              .join(traits, "doc_id"))
-    mixed = placed.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low <> high")
-    placed = placed.join(mixed.select("bucket"), "bucket")
-    rest = (placed.alias("x").join(placed.alias("y"), "bucket")
-            .where((F.col("x.doc_id") > F.col("y.doc_id")) & (F.col("x.own") != F.col("y.own")) & _close("x", "y", percent))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    late = confirmed(rest.join(links, ["a", "b"], "left_anti"), docs, words, percent)
+              .join(firsts.select("doc_id", "n_shingles"), "doc_id"))
+    late = links_within_buckets(placed, firsts, docs, words, percent)
 
     found = connected_components(copies.union(links).union(late))
     return (signed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")

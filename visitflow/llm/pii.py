@@ -38,7 +38,8 @@ _IDENTIFIER = r"[0-9A-Za-z@._+/-](?<![0-9A-Za-z@._+/-]{2})(?<=(?=(?:[A-Za-z@._+/
 # Groups of digits, six digits or more, joined by single spaces, hyphens or brackets; no part of a longer word.
 _GROUPS = (r"(?<![0-9A-Za-z@._+/-])(?=(?:[\x20()-]*+[0-9]){6})(?:\([0-9]++\)[\x20-]?)?+[0-9]++"
            r"(?:(?:[\x20-]?\([0-9]++\)[\x20-]?|[\x20-])[0-9]++)*+(?![./-]?[0-9A-Za-z@_+/])")
-_CONTEXT = r"(?<!\S)((?:\S+\s+){0,2}\S+)\s+[\"'(]?\z"
+# Up to three words before a value, in a text that is read backwards.
+_CONTEXT = r"\A[\"'(]?\s+((?:\S+\s+){0,2}\S+)"
 
 
 def _matches(text: Column, pattern: str, kind: int) -> Column:
@@ -52,7 +53,7 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["value"]), F.lit(0))
-        context = F.lower(F.regexp_extract(F.substring(part["gap"], -90, 90), _CONTEXT, 1))
+        context = F.lower(F.reverse(F.regexp_extract(F.reverse(part["gap"]), _CONTEXT, 1)))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(F.struct(
             start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"),
             context.alias("context")))).alias("found"))

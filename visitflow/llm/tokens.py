@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
 
+from visitflow.llm.workers import kept
+
 # Characters of distinct pieces a worker keeps before it starts afresh.
 CACHE_CHARS = 12_000_000
 
@@ -48,7 +51,8 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> int:
         word = piece.rstrip(_PUNCTUATION)
-        if len(word) < len(piece) and word[-1:].isalnum():
+        # Characters that tokenizers rewrite with a mark at their end may join what follows.
+        if len(word) < len(piece) and unicodedata.normalize("NFC", word[-1:]).lower()[-1:].isalnum():
             self.joined += self[word], self[piece[len(word):]]
             self.joined_numbers.append(len(self))
         else:
@@ -61,10 +65,11 @@ class _Pieces(dict):
 class CachedEncoder:
     """Encodes batches of texts with one tokenizer."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = special_as_text
         self.vocab_size = self._tokenizer.get_vocab_size()
         self._clear()
 
@@ -130,12 +135,9 @@ class CachedEncoder:
         return ids, bounds
 
 
-_encoders: dict[str, CachedEncoder] = {}
-
+def encoder(definition: str, special_as_text: bool = False) -> CachedEncoder:
+    """The encoder of this worker for ``definition``; its cache outlives a task.
 
-def encoder(definition: str) -> CachedEncoder:
-    """The encoder of this worker for ``definition``; its cache outlives a task."""
-    if definition not in _encoders:
-        _encoders.clear()
-        _encoders[definition] = CachedEncoder(definition)
-    return _encoders[definition]
+    With ``special_as_text`` the names of special tokens in a text are encoded like any other text.
+    """
+    return kept(f"encoder {special_as_text} {hash(definition)}", lambda: CachedEncoder(definition, special_as_text))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.components import connected_components
+from visitflow.llm.components import connected_components, grouped_by_row, local_roots
 from visitflow.session import new_work_dir
 
 # Vectors that the centroids and codes are fitted on. All vectors are indexed.
@@ -86,48 +86,42 @@ def _linked(one: np.ndarray, other: np.ndarray, code: np.ndarray, off: np.ndarra
     return left[near], right[near]
 
 
-def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` rows the first row that links reach."""
-    root = np.arange(count)
-    while True:
-        low = np.minimum(root[left], root[right])
-        new = root.copy()
-        np.minimum.at(new, left, low)
-        np.minimum.at(new, right, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
                            label_col: str = "label") -> DataFrame:
     """Groups of vectors of one label, linked by a cosine of at least ``least``.
 
     One row per vector: ``vec_id``, ``n_links`` (other vectors linked to it
     directly), ``component_id`` (the smallest id reachable over links, its own
-    included) and ``kept`` (whether that is the vector itself).
+    included) and ``kept`` (whether it is the first one of its group).
 
     Vectors that are null, empty, zero or hold null or non-finite components,
-    vectors of another length than most, and rows without a label link with
-    nothing. Ids must be distinct; rows without one are left out. Other
-    columns are ignored, and an empty table gives an empty result.
+    and rows without a label link with nothing. Vectors of different lengths
+    never link; each length is searched in turn. Rows that repeat an id are
+    vectors of their own, of which one is kept; rows without an id are left
+    out. Other columns are ignored, and an empty table gives an empty result.
 
     Equal vectors are one class, of which one is compared. Pairs are counted
     where they are found; only a tree of links leaves each task.
     """
-    spark = vectors.sparkSession
     vectors = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"),
                              F.col(label_col).alias("label")).where("vec_id is not null")
+    return grouped_by_row(vectors, "vec_id", lambda rows: _grouped(rows, least))
+
+
+def _grouped(vectors: DataFrame, least: float) -> DataFrame:
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = vectors.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if sizes is None:
-        return alone
-    size = sizes["size"]
-    usable = usable.where(F.size("vector") == size)
+    found = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")).limit(0)
+    for size, count in usable.groupBy(F.size("vector")).count().collect():
+        found = found.union(_linked_of_size(usable.where(F.size("vector") == size), size, count, least))
+    return (vectors.select("vec_id").join(found, "vec_id", "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+
 
+def _linked_of_size(usable: DataFrame, size: int, count: int, least: float) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` of usable vectors that all have ``size`` components."""
+    spark = usable.sparkSession
     classes = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     path = new_work_dir(spark, "vectors")
     usable.join(classes, ["label", "vector"]).write.parquet(path)
@@ -135,7 +129,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
     firsts = members.where("vec_id = first").select("vec_id", "label", "vector", "copies")
 
     sample = firsts.select("vector").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow().column(0).combine_chunks()
-    book = fit_codebook(unit_rows(sample, size), max(1, round(math.sqrt(sizes["count"]) / 8)))
+    book = fit_codebook(unit_rows(sample, size), max(1, round(math.sqrt(count) / 8)))
     shared = spark.sparkContext.broadcast(book)
     distance = math.sqrt(2 - 2 * least)
 
@@ -190,7 +184,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
             links = np.bincount(left, copies[right], len(ids))
         else:
             links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-        root = _roots(len(ids), left, right)
+        root = local_roots(len(ids), left, right)
         found = np.flatnonzero(links)
         return pa.table({"a": ids[found], "b": ids[root[found]], "links": links[found].astype(np.int64)})
 
@@ -199,9 +193,6 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
     links = spark.read.parquet(path)
     counts = links.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "first")
-    found = (members.select("vec_id", "first", "copies").join(counts, "first", "left").join(groups, "first", "left")
-             .select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component_id", "first").alias("component_id")))
-    return (vectors.select("vec_id").join(found, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+    return (members.select("vec_id", "first", "copies").join(counts, "first", "left").join(groups, "first", "left")
+            .select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                    F.coalesce("component_id", "first").alias("component_id")))
