@@ -170,39 +170,37 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
-class _Members:
-    """Documents of one bucket, as arrays; ``tile`` is the one each was dealt to."""
+PAIR = ["bucket", "low", "high"]
 
-    def __init__(self, rows: pa.RecordBatch):
-        self.ids, self.own, self.tile = (rows[c].to_numpy() for c in ("doc_id", "own", "tile"))
-        self.sketch = rows["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
-        self.bands = rows["bands"].flatten().to_numpy().reshape(-1, BANDS)
-        self.sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]]
 
-
-def _links_of_tiles(rows: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A tree of the links between documents of two tiles of a bucket, or of one tile."""
-    docs = _Members(rows)
-    bucket, low, high = (rows[c][0].as_py() for c in ("bucket", "low", "high"))
-    one, other = np.flatnonzero(docs.tile == low), np.flatnonzero(docs.tile == high)
-    size = np.fromiter(map(len, docs.sets), np.int64, len(docs.sets))
+def _possible_links(rows: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of two tiles of a bucket, or of one, whose sizes and sketches allow a link between different groups."""
+    ids, own, tile, size = (rows[c].to_numpy() for c in ("doc_id", "own", "tile", "n_shingles"))
+    bucket, low, high = (rows[c][0].as_py() for c in PAIR)
+    one, other = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
     a, b = size[one][:, None], size[other]
-    possible = (docs.own[one][:, None] != docs.own[other]) & (np.minimum(a, b) * 100 >= np.maximum(a, b) * percent)
-    if low == high:
-        possible = np.triu(possible, 1)
-    left, right = np.nonzero(possible)
+    possible = (own[one][:, None] != own[other]) & (np.minimum(a, b) * 100 >= np.maximum(a, b) * percent)
+    left, right = np.nonzero(np.triu(possible, 1) if low == high else possible)
     left, right = one[left], other[right]
-    near = np.bitwise_count(docs.sketch[left] ^ docs.sketch[right]).sum(1) <= SKETCH_BITS_APART
+    sketch = rows["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+    near = np.bitwise_count(sketch[left] ^ sketch[right]).sum(1) <= SKETCH_BITS_APART
     left, right = left[near], right[near]
     # A pair is compared in the first bucket it shares.
-    same = docs.bands[left] == docs.bands[right]
-    first = docs.bands[left, same.argmax(1)] == bucket
-    left, right = left[first], right[first]
+    bands = rows["bands"].flatten().to_numpy().reshape(-1, BANDS)
+    first = bands[left, (bands[left] == bands[right]).argmax(1)] == bucket
+    return left[first], right[first]
+
+
+def _links_of_tiles(rows: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A tree of the links between documents of two tiles of a bucket, or of one tile."""
+    ids, size = rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy()
+    left, right = _possible_links(rows, percent)
     if not len(left):
         return left, right
 
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]]
     involved, place = np.unique(np.concatenate([left, right]), return_inverse=True)
-    known, codes = np.unique(np.concatenate([docs.sets[i] for i in involved]), return_inverse=True)
+    known, codes = np.unique(np.concatenate([sets[i] for i in involved]), return_inverse=True)
     codes = np.split(codes, np.cumsum(size[involved])[:-1])
     own = np.zeros(len(known), bool)
     linked = np.zeros(len(left), bool)
@@ -214,9 +212,27 @@ def _links_of_tiles(rows: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.
         both = np.add.reduceat(own[np.concatenate(others)], np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
         linked[start:end] = 100 * both >= percent * (len(mine) + size[right[start:end]] - both)
         own[mine] = False
-    roots = local_roots(len(docs.ids), left[linked], right[linked])
+    roots = local_roots(len(ids), left[linked], right[linked])
     found = np.flatnonzero(roots != np.arange(len(roots)))
-    return docs.ids[found], docs.ids[roots[found]]
+    return ids[found], ids[roots[found]]
+
+
+def _by_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """All rows of each pair of tiles, from sorted batches; a list for each batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = np.stack([batch[c].to_numpy() for c in PAIR], 1)
+        starts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+        groups = []
+        for start, end in zip([0, *starts], [*starts, len(batch)]):
+            part = batch.slice(start, end - start)
+            if held and len(part) and any(held[0][c][0] != part[c][0] for c in PAIR):
+                groups.append(pa.concat_batches(held))
+                held = []
+            if len(part):
+                held.append(part)
+        yield groups
+    yield [pa.concat_batches(held)] if held else []
 
 
 def links_within_buckets(placed: DataFrame, signed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -237,36 +253,28 @@ def links_within_buckets(placed: DataFrame, signed: DataFrame, docs: DataFrame,
             sets = [shingle_set(text.as_py(), words).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
-    sets = (docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
-            .mapInArrow(shingles, "doc_id long, shingles binary").join(signed.select("doc_id", "sketch", "bands"), "doc_id"))
-    tile = F.pmod(F.xxhash64("doc_id"), "tiles").cast("int")
-    dealt = (placed.withColumn("tile", tile).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-             .select("bucket", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"), "tile", "doc_id", "own")
-             .join(stored(sets, "sets"), "doc_id"))
-    pair = ["bucket", "low", "high"]
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _by_tiles(batches):
+            for rows in groups:
+                if len(rows) > 1 and len(found := np.unique(np.concatenate(_possible_links(rows, percent)))):
+                    yield rows.take(pa.array(found))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def links(groups: list[list[pa.RecordBatch]]) -> pa.RecordBatch:
-            found = [_links_of_tiles(pa.concat_batches(g), percent) for g in groups if g and sum(map(len, g)) > 1]
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *side])) for side in (zip(*found) if found else ((), ()))], names=["a", "b"])
-
-        for batch in batches:
-            keys = np.stack([batch[c].to_numpy() for c in pair], 1)
-            starts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
-            parts = [batch.slice(start, end - start) for start, end in zip([0, *starts], [*starts, len(batch)]) if end > start]
-            groups = []
-            for part in parts:
-                if held and any(held[0][c][0] != part[c][0] for c in pair):
-                    groups.append(held)
-                    held = []
-                held.append(part)
-            yield links(groups)
-        yield links([held])
+        for groups in _by_tiles(batches):
+            for rows in groups:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in _links_of_tiles(rows, percent)], names=["a", "b"])
 
+    # Sizes and sketches go first; whole sets only follow for documents that could have a link there.
+    tile = F.pmod(F.xxhash64("doc_id"), "tiles").cast("int")
+    dealt = (placed.withColumn("tile", tile).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+             .select("bucket", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"), "tile", "doc_id", "own")
+             .join(signed.select("doc_id", "n_shingles", "sketch", "bands"), "doc_id"))
     # Rows of one pair of tiles lie together, so many small buckets share a task.
-    return dealt.repartition(*pair).sortWithinPartitions(*pair, "doc_id").mapInArrow(compare, "a long, b long")
+    together = lambda df: df.repartition(*PAIR).sortWithinPartitions(*PAIR, "doc_id")
+    possible = stored(together(dealt).mapInArrow(candidates, dealt.schema), "possible")
+    sets = (docs.join(possible.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+            .mapInArrow(shingles, "doc_id long, shingles binary"))
+    return together(possible.join(stored(sets, "sets"), "doc_id")).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
