@@ -17,6 +17,8 @@ from visitflow.sources.tables import read_table
 
 # Names each row within a stage, as document ids can be null or repeated.
 ROW = "stage_row"
+# Memory for known words in each Python worker; executors still hold what earlier stages needed.
+WORD_BYTES = 100_000_000
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of the documents in sequences of 1024."""
-    return packing.pack_documents(docs, read_tokenizer("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, read_tokenizer("byte_bpe_50k.json"), cache_bytes=WORD_BYTES)
 
 
 STAGES = [

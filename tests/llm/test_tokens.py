@@ -32,6 +32,16 @@ def test_cached_ids_are_the_tokenizers_own(name):
         assert [ids[a:b].tolist() for a, b in itertools.pairwise(bounds)] == plain_ids(name, texts, 7)
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 4000, 40_000])
+def test_ids_stay_right_as_the_cache_is_trimmed(cache_bytes):
+    rng = random.Random(5)
+    encoder = CachedEncoder(read_tokenizer(TOKENIZERS[0]), cache_bytes=cache_bytes)
+    for _ in range(40):
+        texts = [" ".join(f"word{rng.randrange(1 << rng.randrange(12))}{rng.choice(['', ',', '.'])}" for _ in range(20)) for _ in range(5)]
+        ids, bounds = encoder.encode(texts, 7)
+        assert [ids[a:b].tolist() for a, b in itertools.pairwise(bounds)] == plain_ids(TOKENIZERS[0], texts, 7)
+
+
 def test_selection_fills_best():
     rng = random.Random(1)
     for _ in range(200):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitflow.llm.tokens import encoder
+from visitflow.llm.tokens import CACHE_BYTES, encoder
 
 # Pieces that wait for a partner. More of them fill sequences better and take more memory.
 WAITING = 4096
@@ -119,7 +119,7 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, definition: str, capacity: int = 1024, end_id: int = 0,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", cache_bytes: int = CACHE_BYTES) -> DataFrame:
     """Pieces of documents placed in sequences of at most ``capacity`` ids.
 
     One row per piece: the document, the piece's first id within it
@@ -130,7 +130,8 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 1024, end_i
     Each input partition is packed on its own and without a shuffle; read the
     documents from files, so that a repeated task sees the same rows. Only
     the last ids of a partition can't fill a sequence: they become sequences
-    whose lengths are powers of two. ``capacity`` must be one, too.
+    whose lengths are powers of two. ``capacity`` must be one, too. A worker
+    keeps the ids of words in about ``cache_bytes``; with less it encodes more of them again.
 
     A null or empty text holds only its end id. Repeated rows are packed once
     for each row, a null document id stays null, other columns are ignored,
@@ -152,7 +153,7 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 1024, end_i
             keys = batch.column(0).to_pylist()
             for at in range(0, len(keys), 256):
                 texts = batch.column(1).slice(at, 256).to_pylist()
-                ids, bounds = encoder(definition).encode(texts, end_id)
+                ids, bounds = encoder(definition, cache_bytes=cache_bytes).encode(texts, end_id)
                 ids = ids.astype("<u4", copy=False)
                 for key, low, high in zip(keys[at:at + 256], bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                     own, whole = ids[low:high], (high - low) // capacity * capacity

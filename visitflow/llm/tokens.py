@@ -18,8 +18,8 @@ import numpy as np
 
 from visitflow.llm.workers import kept
 
-# Characters of distinct pieces a worker keeps before it starts afresh.
-CACHE_CHARS = 12_000_000
+# Memory for the pieces that a worker keeps, about, and what each takes besides its characters.
+CACHE_BYTES, PIECE_BYTES = 300_000_000, 200
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
 # Characters that no tokenizer joins to a letter or digit before them.
@@ -63,14 +63,15 @@ class _Pieces(dict):
 
 
 class CachedEncoder:
-    """Encodes batches of texts with one tokenizer."""
+    """Encodes batches of texts with one tokenizer, keeping pieces in about ``cache_bytes`` of memory."""
 
-    def __init__(self, definition: str, special_as_text: bool = False):
+    def __init__(self, definition: str, special_as_text: bool = False, cache_bytes: int = CACHE_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = special_as_text
         self.vocab_size = self._tokenizer.get_vocab_size()
+        self._most = cache_bytes
         self._clear()
 
     def _clear(self) -> None:
@@ -80,18 +81,31 @@ class CachedEncoder:
         self._ids = np.empty(1 << 20, np.uint32)
         self._start = np.zeros(1 << 18, np.int64)
         self._size = np.zeros(1 << 18, np.int64)
+        self._again = np.zeros(1 << 18, bool)
+
+    def _trim(self) -> None:
+        """Gives up the pieces that only one batch held, or all if the others fill half of the cache."""
+        pieces = [piece for piece, number in self._pieces.items() if self._again[number]]
+        ids, size = self._ids_of(np.fromiter(map(self._pieces.__getitem__, pieces), np.int64, len(pieces)))
+        self._clear()
+        chars = sum(map(len, pieces))
+        if PIECE_BYTES * len(pieces) + chars < self._most / 2:
+            self._pieces.update(zip(pieces, range(len(pieces))))
+            self._store(slice(len(pieces)), ids, size)
+            self._chars = chars
 
     def _ids_of(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces in one array, and how many each has."""
         start, size = self._start[pieces], self._size[pieces]
         return self._ids[np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))], size
 
-    def _store(self, pieces: list[int], ids: np.ndarray, size: np.ndarray) -> None:
+    def _store(self, pieces: list[int] | slice, ids: np.ndarray, size: np.ndarray) -> None:
         if self._used + len(ids) > len(self._ids):
             self._ids = np.concatenate([self._ids, np.empty(len(self._ids) + len(ids), np.uint32)])
         if len(self._pieces) > len(self._start):
             more = np.zeros(len(self._pieces), np.int64)
             self._start, self._size = np.concatenate([self._start, more]), np.concatenate([self._size, more])
+            self._again = np.concatenate([self._again, more.astype(bool)])
         self._ids[self._used:self._used + len(ids)] = ids
         self._start[pieces], self._size[pieces] = self._used + np.cumsum(size) - size, size
         self._used += len(ids)
@@ -113,8 +127,9 @@ class CachedEncoder:
 
         Text ``i`` holds ``ids[bounds[i]:bounds[i + 1]]``. A null text is empty.
         """
-        if self._chars > CACHE_CHARS:
-            self._clear()
+        if PIECE_BYTES * len(self._pieces) + self._chars > self._most:
+            self._trim()
+        known = len(self._pieces)
         numbers, counts = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             if text:
@@ -125,7 +140,9 @@ class CachedEncoder:
                 counts[i] = len(parts)
                 numbers.append(np.fromiter(map(self._pieces.__getitem__, parts), np.int64, len(parts)))
         self._encode_fresh()
-        body, size = self._ids_of(np.concatenate(numbers) if numbers else np.empty(0, np.int64))
+        used = np.concatenate(numbers) if numbers else np.empty(0, np.int64)
+        self._again[used[used < known]] = True
+        body, size = self._ids_of(used)
         ends = np.concatenate([[0], np.cumsum(size)])[np.cumsum(counts)]
         bounds = np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])
         ids = np.full(int(bounds[-1]), end_id, np.uint32)
@@ -135,9 +152,9 @@ class CachedEncoder:
         return ids, bounds
 
 
-def encoder(definition: str, special_as_text: bool = False) -> CachedEncoder:
+def encoder(definition: str, special_as_text: bool = False, cache_bytes: int = CACHE_BYTES) -> CachedEncoder:
     """The encoder of this worker for ``definition``; its cache outlives a task.
 
     With ``special_as_text`` the names of special tokens in a text are encoded like any other text.
     """
-    return kept(f"encoder {special_as_text} {hash(definition)}", lambda: CachedEncoder(definition, special_as_text))
+    return kept(f"encoder {special_as_text} {cache_bytes} {hash(definition)}", lambda: CachedEncoder(definition, special_as_text, cache_bytes))
