@@ -25,6 +25,8 @@ _DOUBLE_SPACE = re.compile(r"\s\s")
 # Characters that no tokenizer joins to a letter or digit before them.
 _PUNCTUATION = ".,;:!?#$%&*|)\"/"
 _SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+# How many unseen words are encoded as one text.
+_TOGETHER = 50
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -39,17 +41,26 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class _Pieces(dict):
     """Number of each piece; unseen pieces are queued for encoding.
 
-    A word with punctuation after it is queued as the numbers of its two parts.
+    Plain words, a space and then only letters a to z, are queued apart, as many of them can be
+    encoded as one text. A word with punctuation after it is queued as the numbers of its two parts.
     """
 
     def __init__(self):
         super().__init__()
+        self.plain: list[str] = []
+        self.plain_numbers: list[int] = []
         self.whole: list[str] = []
         self.joined: list[int] = []
         self.whole_numbers: list[int] = []
         self.joined_numbers: list[int] = []
 
     def __missing__(self, piece: str) -> int:
+        word = piece[1:]
+        if word.isalpha() and word.isascii() and piece[0] == " ":
+            self.plain.append(piece)
+            self.plain_numbers.append(len(self))
+            self[piece] = number = len(self)
+            return number
         word = piece.rstrip(_PUNCTUATION)
         # Characters that tokenizers rewrite with a mark at their end may join what follows.
         if len(word) < len(piece) and unicodedata.normalize("NFC", word[-1:]).lower()[-1:].isalnum():
@@ -71,6 +82,12 @@ class CachedEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = special_as_text
         self.vocab_size = self._tokenizer.get_vocab_size()
+        vocabulary = self._tokenizer.get_vocab()
+        # Tokens mark either the end of a word or the space before it.
+        self._marks_end = "a</w>" in vocabulary
+        self._marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._marked[[number for token, number in vocabulary.items()
+                      if (token.endswith("</w>") if self._marks_end else token.startswith("\u0120"))]] = True
         self._most = cache_bytes
         self._clear()
 
@@ -110,16 +127,31 @@ class CachedEncoder:
         self._start[pieces], self._size[pieces] = self._used + np.cumsum(size) - size, size
         self._used += len(ids)
 
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts in one array, and how many each has."""
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, int(size.sum())), size
+
+    def _encoded_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for plain words, encoded many at a time and parted again at the marked tokens."""
+        ids, _ = self._encoded(["".join(words[at:at + _TOGETHER]) for at in range(0, len(words), _TOGETHER)])
+        marks = np.flatnonzero(self._marked[ids])
+        if len(marks) != len(words):  # a tokenizer without such marks
+            return self._encoded(words)
+        return ids, np.diff(marks, prepend=-1) if self._marks_end else np.diff(marks, append=len(ids))
+
     def _encode_fresh(self) -> None:
         new = self._pieces
-        if new.whole:
-            encoded = [e.ids for e in self._tokenizer.encode_batch(new.whole, add_special_tokens=False)]
-            size = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self._store(new.whole_numbers, np.fromiter(chain.from_iterable(encoded), np.uint32, int(size.sum())), size)
-            self._chars += sum(map(len, new.whole))
+        for texts, numbers, encoded in ((new.plain, new.plain_numbers, self._encoded_words),
+                                        (new.whole, new.whole_numbers, self._encoded)):
+            if texts:
+                self._store(numbers, *encoded(texts))
+                self._chars += sum(map(len, texts))
         if new.joined:
             ids, size = self._ids_of(np.array(new.joined))
             self._store(new.joined_numbers, ids, size.reshape(-1, 2).sum(axis=1))
+        new.plain, new.plain_numbers = [], []
         new.whole, new.joined, new.whole_numbers, new.joined_numbers = [], [], [], []
 
     def encode(self, texts: Sequence[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
