@@ -3,13 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import groupby, product
+from itertools import combinations, groupby, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from visitflow.operators import crowds, residence, routes, sketches, smoothing
+from visitflow.operators import crowds, parties, residence, routes, sketches, smoothing
 from visitflow.plans import seasons, storage
+from visitflow.plans.common import season_intervals
 from tests.oracle import multiset_diff
 
 TAGGED = "msisdn string, day_id string, enter_time long, area_id string"
@@ -52,6 +53,53 @@ def test_smoothed_stays_are_the_cheapest(spark):
     assert smoothing.smoothed_stays(tagged.limit(0)).collect() == []
 
 
+def plain_party_sizes(visits, apart):
+    """Compares everyone with everyone."""
+    days = defaultdict(set)
+    for who, day, enter, leave, area in visits:
+        days[day, who].add((area, enter, leave))
+    party = {person: {person} for person in days}
+    for one, other in combinations(days, 2):
+        shared = {a for a, e, l in days[one] for b, f, m in days[other] if a == b and abs(e - f) <= apart and abs(l - m) <= apart}
+        if one[0] == other[0] and len(shared) > 1 and party[one] is not party[other]:
+            party[one] |= party[other]
+            for person in party[other]:
+                party[person] = party[one]
+    found = defaultdict(lambda: (set(), set()))
+    for person, stays in days.items():
+        for area in {area for area, *_ in stays}:
+            groups, people = found[area, len(party[person])]
+            groups.add(min(party[person]))
+            people.add(person)
+    return {(*key, len(groups), len(people)) for key, (groups, people) in found.items()}
+
+
+def test_party_sizes_match_comparing_everyone(spark):
+    rng = random.Random(23)
+    rows = []
+    for day in ("20260301", "20260302"):
+        for group in range(25):
+            plan = [(rng.choice("ABCD"), rng.randrange(0, 6000), rng.randrange(0, 2000)) for _ in range(rng.randint(1, 4))]
+            for i in range(rng.choice([1, 1, 2, 3, 6])):
+                rows += [(f"s{group}-{i}", day, at + rng.choice([0, 150, 300, 301]), at + stay + 301 + rng.choice([0, 150, 300]), area)
+                         for area, at, stay in plan]
+    # Two areas shared exactly at the limit, and one second beyond it.
+    rows += [(who, "20260303", at + by, at + 900 + by, area) for who, by in (("x", 0), ("y", 300), ("z", 601)) for area, at in (("A", 0), ("B", 5000))]
+    visits = spark.createDataFrame([*rows, *rows[:9], (None, "20260301", 1, 2, "A"), ("n", "20260301", 1, 2, None)], VISITS)
+    got = [tuple(r) for r in parties.party_sizes(visits).collect()]
+    assert set(got) == plain_party_sizes(rows, 300) and len(got) == len(set(got))
+    assert len({size for _, size, *_ in got}) > 4
+    assert parties.party_sizes(visits.limit(0)).collect() == []
+
+
+def test_parties_hold_every_visitor(spark, sf0001):
+    got = Counter()
+    for r in seasons.area_party_sizes(spark, sf0001).collect():
+        got[r.area_id] += r.visitors
+    closed = season_intervals(spark, sf0001).where("trip_flag = 1")
+    assert got == Counter(r.area_id for r in closed.select("day_id", "msisdn", "area_id").distinct().collect())
+
+
 def test_frequent_routes_match_plain_search(spark):
     rng = random.Random(22)
     rows, tours = [], []

@@ -1,4 +1,4 @@
-"""Plans over the longer ping feed: returning visitors, routes, weekly reach and last known homes."""
+"""Plans over the longer ping feed: returning visitors, routes, parties, weekly reach and last known homes."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.functions.dates import day_date
-from visitflow.operators import crowds, residence, routes, sketches, trajectory
+from visitflow.operators import crowds, parties, residence, routes, sketches, trajectory
 from visitflow.plans.common import parsed_residence, season_intervals
 from visitflow.session import new_work_dir
 from visitflow.sources import tables
@@ -32,6 +32,11 @@ def area_frequent_routes(spark: SparkSession, data_dir: str, min_share: float =
     return routes.frequent_routes(routes.tours(_closed(spark, data_dir)), min_share=min_share)
 
 
+def area_party_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people come to each area alone, in pairs or in larger parties, for tickets, tables and transport."""
+    return parties.party_sizes(_closed(spark, data_dir))
+
+
 def area_weekly_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people each area had over every seven days, from stored daily summaries."""
     path = new_work_dir(spark, "reach")
