@@ -1,11 +1,4 @@
-"""Connected components of a graph held in a table of links.
-
-Each pass replaces links by links to smaller neighbours, first of the larger
-ends and then of the smaller ones, until every node links straight to the
-smallest node it can reach. Passes grow with the logarithm of the longest
-path. Every pass is written to the shared folder, so a lost executor costs at
-most one pass.
-"""
+"""Groups of linked rows whose ids may repeat, and of linked rows within a task."""
 
 from __future__ import annotations
 
@@ -24,33 +17,6 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For links ``(a, b)`` of whole numbers: each ``node`` with a smaller reachable node, and the smallest one.
-
-    Nodes that are the smallest of their component, or have no link, are not
-    listed. Repeated links, links of a node to itself and links in either
-    direction are allowed; links with a null end are ignored.
-    """
-    # `high` links to the smaller node `low`.
-    links = _stored(links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-                    .distinct())
-    while True:
-        smallest = links.groupBy("high").agg(F.min("low").alias("least"))
-        # Every larger neighbour of a node links to the node's smallest neighbour.
-        large = (links.join(smallest.withColumnRenamed("high", "low"), "low", "left")
-                 .select("high", F.coalesce("least", "low").alias("low")).distinct())
-        smallest = large.groupBy("high").agg(F.min("low").alias("least"))
-        # Every smaller neighbour of a node links to the smallest of them, and so does the node.
-        small = (large.join(smallest, "high").where("low <> least")
-                 .select(F.col("low").alias("high"), F.col("least").alias("low")))
-        links = _stored(small.union(smallest.select("high", F.col("least").alias("low"))).distinct())
-        # Done when no node has two links and no link leads on.
-        onward = links.groupBy("high").count().where("count > 1").select("high")
-        chained = links.join(links.select(F.col("high").alias("low")), "low", "left_semi").select("high")
-        if onward.union(chained).isEmpty():
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component_id"))
-
-
 def grouped_by_row(rows: DataFrame, id_col: str, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``group`` for rows whose ids may repeat.
 

@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitflow.llm.components import connected_components, grouped_by_row, local_roots
+from visitflow.llm.components import grouped_by_row, local_roots
+from visitflow.operators.components import connected_components
 from visitflow.llm.workers import kept
 from visitflow.session import new_work_dir
 

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.components import connected_components, grouped_by_row, local_roots
+from visitflow.llm.components import grouped_by_row, local_roots
+from visitflow.operators.components import connected_components
 from visitflow.session import new_work_dir
 
 # Vectors that the centroids and codes are fitted on. All vectors are indexed.
