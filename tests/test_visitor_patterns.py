@@ -92,6 +92,15 @@ def test_party_sizes_match_comparing_everyone(spark):
     assert parties.party_sizes(visits.limit(0)).collect() == []
 
 
+def test_neighbouring_cells_are_joined_without_a_broadcast(spark, monkeypatch):
+    plans, stored = [], parties._stored
+    monkeypatch.setattr(parties, "_stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    rows = [(who, "20260301", at, at + 900, area) for who in "xyz" for area, at in (("A", 0), ("B", 5000))]
+    assert [r.party_size for r in parties.party_sizes(spark.createDataFrame(rows, VISITS)).collect()] == [3, 3]
+    exploded = [plan for plan in plans if "block_0" in plan]
+    assert exploded and not any("Broadcast" in plan for plan in exploded)
+
+
 def test_parties_hold_every_visitor(spark, sf0001):
     got = Counter()
     for r in seasons.area_party_sizes(spark, sf0001).collect():

@@ -59,7 +59,8 @@ def _companions(visits: DataFrame, apart: int) -> DataFrame:
         reach = reach.withColumn(block, F.explode(F.array_distinct(ends)))
     others = cells.select(*_PLACE, F.col("head").alias("b"), *(F.col(c).alias(n) for c, n in zip(_CELL, _NEXT, strict=True)),
                           *(F.floor(F.col(c) / _BLOCK).alias(block) for c, block in zip(_CELL, _BLOCKS, strict=True)))
-    near = _stored(reach.join(others, [*_PLACE, *_BLOCKS])
+    # Spark estimates exploded rows by the size of the file they come from and would broadcast them.
+    near = _stored(reach.hint("merge").join(others, [*_PLACE, *_BLOCKS])
                    .where((_apart(_CELL, _NEXT) <= 2) & (F.struct(*_CELL) < F.struct(*_NEXT))).drop(*_BLOCKS))
 
     # People of one cell or of two that touch are together whatever their exact times.
