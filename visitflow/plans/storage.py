@@ -151,9 +151,12 @@ def daily_visit_text_lines(spark: SparkSession, data_dir: str,
 
 
 def daily_visits_rerun_overwrite(spark: SparkSession, data_dir: str, root: str | None = None,
-                                 month_id: str = residence.DEFAULT_RES_MONTH) -> DataFrame:
-    """Rerun the daily job for every day with per-day overwrite, then read the table back."""
-    changes = _changes_table(spark, data_dir)
+                                 month_id: str = residence.DEFAULT_RES_MONTH, changes: DataFrame | None = None) -> DataFrame:
+    """Rerun the daily job for every day with per-day overwrite, then read the table back.
+
+    ``changes`` are the stored change points of the hourly job, which runs first without them.
+    """
+    changes = _changes_table(spark, data_dir) if changes is None else changes
     root = root or new_work_dir(spark, "daily")
     table = _table_name("daily")
     jobs.run_daily_job(spark, changes, tables.read_residence_lines(spark, data_dir), root, table,
