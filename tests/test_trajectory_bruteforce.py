@@ -85,6 +85,13 @@ def test_many_pings_of_one_subscriber_reach_the_shuffle_as_seconds(spark):
     assert sorted((tuple(r) for r in trajectory.hourly_change_points(df).collect()), key=str) == expected
 
 
+def test_the_hourly_pass_moves_pings_once(spark):
+    df = spark.createDataFrame(random_pings(5), "msisdn string, enter_time long, county_code string, area_id string, "
+                                                "prov_code string, day_id string, hour_id string")
+    plan = trajectory.hourly_change_points(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 try:
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st
