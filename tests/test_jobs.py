@@ -168,6 +168,17 @@ def test_ingest_resume(spark, sf0001, scratch):
     assert spark.table(table).count() == len(want)
 
 
+def test_hours_of_a_day_are_ingested_together(spark, scratch):
+    row = ("p", "330101", "1772294400000", "cellA", "330000")
+    for hour in ("08", "09", "10"):
+        spark.createDataFrame([row] if hour != "10" else [], jobs.PING_SOURCE_DDL).write.parquet(f"{scratch}/source/day_id=20260301/hour_id={hour}")
+    for resume in (False, True):
+        root = f"{scratch}/table-{resume}"
+        assert len(jobs.ingest_all(spark, f"{scratch}/source", root, resume=resume)) == 3
+        assert {number for number in jobs._attempts(spark, root)["finished"].values()} == {1}
+        assert sorted(r.hour_id for r in jobs.read_ping_table(spark, root).collect()) == ["08", "09"]
+
+
 def test_merges_rewrite_and_place_only_the_cities_they_touch(spark, scratch):
     from visitflow.plans import trips
     ddl = "ts long, uuid string, rider string, driver string, fare double, city string, batch_seq int"
