@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.dates import hour_start_epoch
 from visitflow.operators import ranking, sketches, validate
+from visitflow.operators.sizing import dealt_for_grouping
 from visitflow.plans.common import valid_pings
 from visitflow.session import new_work_dir
 from visitflow.sources import tables
@@ -60,7 +61,7 @@ def late_ping_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_ping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of exactly repeated ping rows per filed hour."""
     pings = tables.read_pings(spark, data_dir)
-    groups = pings.groupBy(*pings.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    groups = dealt_for_grouping(pings, *pings.columns).groupBy(*pings.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     return groups.groupBy("day_id", "hour_id").agg(
         F.count(F.lit(1)).alias("groups"), F.sum(F.col("_n") - 1).cast("bigint").alias("extra_rows"))
 
