@@ -68,8 +68,8 @@ def duplicate_ping_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_hour_same_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriber seconds filed under two or more hour partitions."""
-    valid = valid_pings(spark, data_dir)
-    grouped = valid.groupBy("msisdn", "enter_time").agg(
+    seconds = valid_pings(spark, data_dir).select("msisdn", "enter_time", "day_id", "hour_id")
+    grouped = dealt_for_grouping(seconds, "msisdn", "enter_time").groupBy("msisdn", "enter_time").agg(
         F.count_distinct("day_id", "hour_id").alias("n_partitions"),
         F.count(F.lit(1)).alias("n_rows"))
     return grouped.where(F.col("n_partitions") >= 2)
