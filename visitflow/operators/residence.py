@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.dates import POLICIES, month_for_policy
 from visitflow.functions.text import field, split_fields, strip_outer
+from visitflow.operators.sizing import dealt_for_grouping
 
 UNKNOWN = "0"
 DEFAULT_RES_MONTH = "202601"
@@ -140,7 +141,8 @@ def snapshot_from_pings(valid: DataFrame) -> DataFrame:
     ``valid`` holds validated pings. Presence counts in hours as filed, so
     more pings in an hour add nothing; ties go to the smallest county.
     """
-    hours = valid.select("msisdn", "county_code", "day_id", "hour_id").distinct()
+    place = ("msisdn", "county_code", "day_id", "hour_id")
+    hours = dealt_for_grouping(valid.select(*place), *place).distinct()
     by_day = F.col("hour_id").between("08", "19")
     counts = hours.groupBy(F.substring("day_id", 1, 6).alias("month_id"), "msisdn", "county_code").agg(
         F.count_if(~by_day).alias("night"), F.count_if(by_day).alias("day"))
