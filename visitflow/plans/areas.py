@@ -40,12 +40,12 @@ def area_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_days = tables.read_pings(spark, data_dir).select(F.col("day_id").alias("_feed_day")).distinct() \
         .withColumn("_present", F.lit(True))
     prev_day = F.date_format(F.date_sub(day_date(F.col("day_id")), 1), "yyyyMMdd")
-    cur = daily.withColumn("_prev_day", prev_day)
-    prev = daily.select(F.col("day_id").alias("_p_day"), F.col("area_id").alias("_p_area"),
-                        F.col("visitors").alias("_p_visitors"))
-    joined = (cur.join(feed_days, cur["_prev_day"] == feed_days["_feed_day"], "left")
-              .join(prev, (cur["_prev_day"] == prev["_p_day"]) & (cur["area_id"] == prev["_p_area"]), "left"))
-    prev_visitors = F.when(F.col("_present"), F.coalesce(F.col("_p_visitors"), F.lit(0))).cast("bigint")
+    # The day before is the row before, if the area has one; a self join would compute all visits twice.
+    before = F.lag(F.struct("day_id", "visitors")).over(Window.partitionBy("area_id").orderBy("day_id"))
+    cur = daily.withColumns({"_prev_day": prev_day, "_before": before})
+    joined = cur.join(feed_days, cur["_prev_day"] == feed_days["_feed_day"], "left")
+    known = F.when(F.col("_before.day_id") == F.col("_prev_day"), F.col("_before.visitors"))
+    prev_visitors = F.when(F.col("_present"), F.coalesce(known, F.lit(0))).cast("bigint")
     return joined.select("day_id", "area_id", "visitors", prev_visitors.alias("prev_visitors"),
                          (F.col("visitors") - prev_visitors).alias("visitor_change"))
 
