@@ -16,6 +16,10 @@ def test_day_over_day_reads_the_pings_for_visits_and_for_feed_days(spark, sf0001
     assert ping_reads(areas.area_day_over_day(spark, sf0001)) == 2
 
 
+def test_residence_coverage_reads_the_pings_once(spark, sf0001):
+    assert ping_reads(residence.residence_coverage(spark, sf0001)) == 1
+
+
 @pytest.mark.parametrize("group_bytes, more", [(1 << 40, False), (64, True)])
 def test_larger_tables_are_grouped_in_more_tasks(spark, scratch, monkeypatch, group_bytes, more):
     spark.range(2000).write.parquet(scratch + "/rows")

@@ -34,19 +34,22 @@ def residence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visit day and snapshot month: visiting subscribers and how many have a line.
 
     Each day is expanded over the list of snapshot months, which is a
-    subquery of the plan.
+    subquery of the plan. A visitor counts once for the day and once for each
+    month with a line, so the visits are computed only once.
     """
     parsed = parsed_residence(spark, data_dir)
     months = parsed.select(F.collect_set("month_id")).scalar()
     visitors = visit_intervals(spark, data_dir).select("day_id", "msisdn").distinct()
-    per_day = visitors.groupBy("day_id").agg(F.count(F.lit(1)).alias("subscribers"))
-    lines = parsed.select("month_id", "msisdn").distinct()
-    matched = visitors.join(lines, "msisdn").groupBy("day_id", "month_id").agg(
-        F.count(F.lit(1)).alias("with_line"))
-    grid = per_day.select("day_id", "subscribers",
-                          F.explode(months).alias("month_id"))
-    out = grid.join(matched, ["day_id", "month_id"], "left")
-    with_line = F.coalesce(F.col("with_line"), F.lit(0)).cast("bigint")
+    lines = parsed.dropna(subset=["month_id", "msisdn"]).groupBy("msisdn").agg(F.collect_set("month_id").alias("own"))
+    # The null month stands for the day as a whole.
+    counted = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.coalesce("own", F.array().cast("array<string>"))))
+    counts = (visitors.join(lines, "msisdn", "left").select("day_id", counted.alias("month_id"))
+              .groupBy("day_id", "month_id").agg(F.count(F.lit(1)).alias("n")))
+    of_month = F.when(F.col("month_id").isNotNull(), F.struct("month_id", "n"))
+    days = counts.groupBy("day_id").agg(F.max(F.when(F.col("month_id").isNull(), F.col("n"))).alias("subscribers"),
+                                        F.map_from_entries(F.collect_list(of_month)).alias("with_line"))
+    out = days.select("day_id", "subscribers", "with_line", F.explode(months).alias("month_id"))
+    with_line = F.coalesce(F.try_element_at("with_line", F.col("month_id")), F.lit(0)).cast("bigint")
     return out.select("day_id", "month_id", "subscribers", with_line.alias("with_line"),
                       (with_line / F.col("subscribers")).alias("share"))
 
