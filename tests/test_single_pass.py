@@ -20,6 +20,12 @@ def test_residence_coverage_reads_the_pings_once(spark, sf0001):
     assert ping_reads(residence.residence_coverage(spark, sf0001)) == 1
 
 
+def test_flow_rank_starts_from_stored_moves(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(graph, "pagerank", lambda nodes, edges: nodes.union(edges.select("src")).select("node", F.lit(1.0).alias("rank")))
+    ranks = areas.area_flow_rank(spark, sf0001)
+    assert ping_reads(ranks) == 0 and ranks.count() > 0
+
+
 @pytest.mark.parametrize("group_bytes, more", [(1 << 40, False), (64, True)])
 def test_larger_tables_are_grouped_in_more_tasks(spark, scratch, monkeypatch, group_bytes, more):
     spark.range(2000).write.parquet(scratch + "/rows")
