@@ -32,6 +32,16 @@ def test_cached_ids_are_the_tokenizers_own(name):
         assert [ids[a:b].tolist() for a, b in itertools.pairwise(bounds)] == plain_ids(name, texts, 7)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_words_are_known_again_after_a_line_break(name):
+    words = ["the", "Él", "señor", "größe", "cat", "ÿx"]
+    texts = [f"{a} {b}.\n{c} {a}\n{b}" for a, b, c in itertools.product(words, repeat=3)]
+    encoder = CachedEncoder(read_tokenizer(name))
+    ids, bounds = encoder.encode(texts, 7)
+    assert [ids[a:b].tolist() for a, b in itertools.pairwise(bounds)] == plain_ids(name, texts, 7)
+    assert len(encoder._pieces) < 8 * len(words)
+
+
 @pytest.mark.parametrize("cache_bytes", [0, 4000, 40_000])
 def test_ids_stay_right_as_the_cache_is_trimmed(cache_bytes):
     rng = random.Random(5)

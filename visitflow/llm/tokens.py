@@ -22,13 +22,23 @@ from visitflow.llm.workers import kept
 CACHE_BYTES, PIECE_BYTES = 300_000_000, 200
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
+# Most texts can be told from their pairs of blanks alone, which is much faster than the expression.
+_PAIRS = ("  ", " \n", "\n ", "\n\n")
+_RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 # Characters that no tokenizer joins to a letter or digit before them.
-_PUNCTUATION = ".,;:!?#$%&*|)\"/"
+_PUNCTUATION = ".,;:!?#$%&*|)\"/\n"
 _SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+# A space and letters that stay one word, whatever a tokenizer rewrites.
+_PLAIN = re.compile(" [A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+").fullmatch
 # How many unseen words are encoded as one text.
 _TOGETHER = 50
 
 
+def _double_space(text: str) -> bool:
+    """Whether two characters of white space follow each other."""
+    return any(pair in text for pair in _PAIRS) or any(c in text for c in _RARE_SPACES) and bool(_DOUBLE_SPACE.search(text))
+
+
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The definition of tokenizer ``name`` (JSON text) for use in tasks.
 
@@ -55,11 +65,10 @@ class _Pieces(dict):
         self.joined_numbers: list[int] = []
 
     def __missing__(self, piece: str) -> int:
-        word = piece[1:]
-        if word.isalpha() and word.isascii() and piece[0] == " ":
-            self.plain.append(piece)
-            self.plain_numbers.append(len(self))
+        if _PLAIN(piece):
             self[piece] = number = len(self)
+            self.plain.append(piece)
+            self.plain_numbers.append(number)
             return number
         word = piece.rstrip(_PUNCTUATION)
         # Characters that tokenizers rewrite with a mark at their end may join what follows.
@@ -165,10 +174,11 @@ class CachedEncoder:
         numbers, counts = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             if text:
-                if "\0" in text or _DOUBLE_SPACE.search(text):
+                if "\0" in text or _double_space(text):
                     parts = _SINGLE_SPACE.split(text)
                 else:
-                    parts = text.replace(" ", "\0 ").split("\0")
+                    # A line break belongs to the word before it.
+                    parts = text.replace(" ", "\0 ").replace("\n", "\n\0").split("\0")
                 counts[i] = len(parts)
                 numbers.append(np.fromiter(map(self._pieces.__getitem__, parts), np.int64, len(parts)))
         self._encode_fresh()
