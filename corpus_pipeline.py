@@ -18,7 +18,7 @@ from visitflow.sources.tables import read_table
 # Names each row within a stage, as document ids can be null or repeated.
 ROW = "stage_row"
 # Memory for known words in each Python worker; executors still hold what earlier stages needed.
-WORD_BYTES = 100_000_000
+WORD_BYTES = 50_000_000
 
 
 def _stored(df: DataFrame) -> DataFrame:
