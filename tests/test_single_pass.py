@@ -1,10 +1,12 @@
 """Queries compute the visits once, and groupings get more tasks as a table grows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from visitflow.operators import graph, sizing
-from visitflow.plans import areas, jobs, residence
+from visitflow.plans import areas, common, jobs, residence
 from visitflow.sources import tables
 
 
@@ -36,6 +38,14 @@ def test_larger_tables_are_grouped_in_more_tasks(spark, scratch, monkeypatch, gr
     assert dealt.count() == 2000 and (tasks > spark.sparkContext.defaultParallelism) == more
 
 
+@pytest.mark.parametrize("query, keys", [(common.hourly_changes, 3)])
+def test_larger_feeds_are_sorted_in_more_tasks_and_moved_once(spark, sf0001, monkeypatch, query, keys):
+    monkeypatch.setattr(sizing, "GROUPING_BYTES", 1024)
+    plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    moves = re.findall(r"Exchange hashpartitioning\((msisdn#\d+, .*?), (\d+)\)", plan)
+    assert [keys_of.count("#") for keys_of, _ in moves] == [keys] and int(moves[0][1]) > 20
+
+
 def test_rows_of_unknown_size_are_grouped_too(spark):
     rows = spark.createDataFrame(spark.sparkContext.parallelize([(1,), (1,), (2,)]), "id long")
     assert sizing.dealt_for_grouping(rows, "id").distinct().count() == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visitflow.operators import lookup, residence, trajectory, validate
+from visitflow.operators.sizing import dealt_for_grouping
 from visitflow.sources import tables
 
 
@@ -25,7 +26,9 @@ def tagged_pings(spark: SparkSession, data_dir: str, day_id: str | None = None,
 
 def hourly_changes(spark: SparkSession, data_dir: str, day_id: str | None = None,
                    hour_id: str | None = None) -> DataFrame:
-    return trajectory.hourly_change_points(tagged_pings(spark, data_dir, day_id, hour_id))
+    # Tagging leaves pings in their place, so each is moved once, to a task that doesn't grow with the feed.
+    dealt = dealt_for_grouping(valid_pings(spark, data_dir, day_id, hour_id), *trajectory.HOURLY_GROUP)
+    return trajectory.hourly_change_points(lookup.tag_areas(dealt, area_lookup(spark, data_dir)))
 
 
 def visit_intervals(spark: SparkSession, data_dir: str, day_id: str | None = None) -> DataFrame:
