@@ -38,7 +38,7 @@ def test_larger_tables_are_grouped_in_more_tasks(spark, scratch, monkeypatch, gr
     assert dealt.count() == 2000 and (tasks > spark.sparkContext.defaultParallelism) == more
 
 
-@pytest.mark.parametrize("query, keys", [(common.hourly_changes, 3)])
+@pytest.mark.parametrize("query, keys", [(areas.area_stays_smoothed, 2), (common.hourly_changes, 3)])
 def test_larger_feeds_are_sorted_in_more_tasks_and_moved_once(spark, sf0001, monkeypatch, query, keys):
     monkeypatch.setattr(sizing, "GROUPING_BYTES", 1024)
     plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()

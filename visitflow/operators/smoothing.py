@@ -38,7 +38,6 @@ def area_runs(tagged: DataFrame) -> DataFrame:
     day = Window.partitionBy("msisdn", "day_id")
     ordered = day.orderBy("enter_time")
     pings = (tagged.dropna(subset=["msisdn", "day_id", "enter_time"]).groupBy("msisdn", "day_id", "enter_time").agg(F.max("area_id").alias("area_id"))
-             .repartition("msisdn", "day_id")
              .withColumns({"starts": F.coalesce(F.lag("area_id").over(ordered) != F.col("area_id"), F.lit(True)),
                            "visits": F.max(F.col("area_id") != OUTSIDE).over(day), "last": F.max("enter_time").over(day)})
              .where("visits").withColumn("run", F.count_if("starts").over(ordered)))

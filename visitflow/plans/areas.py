@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.dates import day_date
 from visitflow.operators.lookup import OUTSIDE
-from visitflow.operators import (crowds, forecast, graph, ranking, residence, sketches, smoothing,
+from visitflow.operators import (crowds, forecast, graph, lookup, ranking, residence, sketches, smoothing,
                                  stats, trajectory)
-from visitflow.plans.common import closed_intervals, tagged_pings, visits
+from visitflow.operators.sizing import dealt_for_grouping
+from visitflow.plans.common import area_lookup, closed_intervals, tagged_pings, valid_pings, visits
 from visitflow.session import new_work_dir
 from visitflow.sources import tables
 
@@ -253,4 +254,6 @@ def area_peak_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_stays_smoothed(spark: SparkSession, data_dir: str, switch_cost: int = smoothing.SWITCH_COST) -> DataFrame:
     """Stays with brief handover flips to other cells removed, so that one long stay isn't cut into many."""
-    return smoothing.smoothed_stays(tagged_pings(spark, data_dir), switch_cost)
+    # Tagging leaves pings in their place, so each is moved once, to a task that doesn't grow with the feed.
+    dealt = dealt_for_grouping(valid_pings(spark, data_dir), "msisdn", "day_id")
+    return smoothing.smoothed_stays(lookup.tag_areas(dealt, area_lookup(spark, data_dir)), switch_cost)
