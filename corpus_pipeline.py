@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from visitflow.llm import fmindex, language, minhash, packing, pii
 from visitflow.llm.tokens import read_tokenizer
+from visitflow.operators.sizing import broadcast_if_small
 from visitflow.session import new_work_dir
 from visitflow.sources.tables import read_table
 
@@ -22,9 +23,9 @@ WORD_BYTES = 50_000_000
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder; joins with it then know its size."""
+    """``df`` written to the shared folder, packed tightly; joins with it then know its size."""
     path = new_work_dir(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -35,7 +36,8 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The documents whose row isn't in ``found``, where it is called ``doc_id``."""
-    return docs.join(_stored(found.select(F.col("doc_id").alias(ROW))), ROW, "left_anti").drop(ROW)
+    rows = broadcast_if_small(_stored(found.select(F.col("doc_id").alias(ROW))))
+    return docs.join(rows, ROW, "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,7 +53,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     groups = minhash.near_duplicates(docs, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
     place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW)
     first = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(place).alias("first"))
-    return docs.join(_stored(first.select(f"first.{ROW}")), ROW, "left_semi").drop(ROW)
+    # The few repeats are looked up, as a list of all others would be so long that the texts move to it.
+    repeats = docs.select(ROW).join(first.select(f"first.{ROW}"), ROW, "left_anti")
+    return _without(docs, repeats.withColumnRenamed(ROW, "doc_id"))
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

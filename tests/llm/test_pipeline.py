@@ -1,5 +1,7 @@
 """The filtering stages of the corpus pipeline over rows with null and repeated ids."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -24,3 +26,14 @@ def test_stages_decide_by_row(spark, scratch):
     mail = "write to a.b@example.org now"
     assert left(pipeline.without_personal_data, [(None, mail), (4, mail), (4, mail), (4, "clean")]) == [
         (4, "clean"), *[(4, "write to [EMAIL] now")] * 2, (None, "write to [EMAIL] now")]
+
+
+def test_short_lists_of_rows_are_looked_up_without_moving_the_texts(spark):
+    docs = spark.range(10).select(F.col("id").alias(pipeline.ROW), F.lit("text").alias("text"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = pipeline._without(docs, spark.range(3).withColumnRenamed("id", "doc_id"))
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString() and left.count() == 7
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
