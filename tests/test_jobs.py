@@ -179,6 +179,19 @@ def test_hours_of_a_day_are_ingested_together(spark, scratch):
         assert sorted(r.hour_id for r in jobs.read_ping_table(spark, root).collect()) == ["08", "09"]
 
 
+def test_resumed_ingest_reads_the_rows_only_to_write_them(spark, scratch, monkeypatch):
+    row = ("p", "330101", "1772294400000", "cellA", "330000")
+    folder = "day_id=20260301/hour_id="
+    for hour, rows in (("08", [row, row]), ("09", []), ("10", [])):
+        spark.createDataFrame(rows, jobs.PING_SOURCE_DDL).write.parquet(f"{scratch}/source/{folder}{hour}")
+    for hour in ("08", "09"):  # left by a stopped run
+        spark.createDataFrame([row], jobs.PING_SOURCE_DDL).write.parquet(f"{scratch}/table/{folder}{hour}")
+    monkeypatch.delattr(jobs, "filed_hours")  # it goes through all rows
+    jobs.ingest_all(spark, f"{scratch}/source", f"{scratch}/table", resume=True)
+    assert [r.hour_id for r in jobs.read_ping_table(spark, f"{scratch}/table").collect()] == ["08", "08"]
+    assert os.path.isdir(f"{scratch}/table/{folder}10")
+
+
 def test_merges_rewrite_and_place_only_the_cities_they_touch(spark, scratch):
     from visitflow.plans import trips
     ddl = "ts long, uuid string, rider string, driver string, fare double, city string, batch_seq int"
