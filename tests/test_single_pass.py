@@ -45,7 +45,7 @@ def test_larger_feeds_are_sorted_in_more_tasks_and_moved_once(spark, sf0001, mon
     assert [keys_of.count("#") for keys_of, _ in moves] == [keys] and int(moves[0][1]) > 20
 
 
-@pytest.mark.parametrize("query, passes", [(common.hourly_changes, 1)])
+@pytest.mark.parametrize("query, passes", [(common.hourly_changes, 1), (common.visit_intervals, 2)])
 def test_passes_sort_by_numbers_before_text(spark, sf0001, query, passes):
     plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"Sort \[(\w+)#[^\]]*day_id", plan) == ["group"] * passes
