@@ -107,6 +107,24 @@ def test_daily_overwrite_replaces_only_rerun_days(spark, scratch):
     assert sorted((r.msisdn, r.day_id) for r in rows.collect()) == [("u3", "d3"), ("u9", "d1")]
 
 
+@pytest.mark.parametrize("mode", ["error", "overwrite"])
+def test_chosen_days_are_built_from_their_own_change_points(spark, scratch, mode):
+    row = lambda user, time, area, day: (user, time, area, "330101", None, day, "area", "08")
+    changes = spark.createDataFrame(
+        [row(user, time, area, day) for day in ("d1", "d2", "d3") for user, time, area in (("u1", 10, "A"), ("u1", 20, "0"), (None, 10, "A"), (None, 20, "0"))],
+        "msisdn string, enter_time long, area_id string, county_code string, prov_code string, day_id string, area_type string, hour_id string")
+    residence_lines = spark.createDataFrame([("202601", "u1,330101,330101")] * 2, "month_id string, line string")
+    root = os.path.join(scratch, "daily")
+    jobs.run_daily_job(spark, changes, residence_lines, root, days=["d1"])
+    assert [name for name in os.listdir(root) if name.startswith("day_id=")] == ["day_id=d1"]
+    kept = sorted(os.listdir(os.path.join(root, "day_id=d1")))
+    assert jobs.run_daily_job(spark, changes, residence_lines, root, days=["d2", "d4"], mode=mode) == ["d2", "d4"]
+    assert sorted(name for name in os.listdir(root) if name.startswith("day_id=")) == ["day_id=d1", "day_id=d2", "day_id=d4"]
+    assert sorted(os.listdir(os.path.join(root, "day_id=d1"))) == kept
+    # Two home/work lines repeat each visit; a change point without a subscriber makes none.
+    assert sorted((r.msisdn, r.day_id) for r in jobs.read_daily_table(spark, root)[0].collect()) == [("u1", "d1")] * 2 + [("u1", "d2")] * 2
+
+
 def test_resume_skips_what_a_stopped_run_completed(spark, sf0001, scratch, monkeypatch):
     pings, conf, skip = inputs(spark, sf0001)
     few = jobs.restrict_hours(pings, [("20260227", "10"), ("20260227", "11"), ("20260228", "10"), ("20260301", "10")])

daily_visits_rerun_overwrite: build only the days that are asked for

Symptom: The daily job, given a list of days, built and wrote the visits of every day in the change points. A run for one day added lines to the others.
Evidence: For 9.2 million pings of four days the query read 51.9 million rows, shuffled 1,025 MB and took 1,754 CPU seconds a GB in the JVM.
Fix: The job reads only the change points of its days, so the other day folders aren't opened and stay as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2734 -> 2353 s, shuffle 10.17 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 5.30 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 13245 -> 10732 s, shuffle 61.31 -> 47.77 GB, spill 0.00 -> 0.00 GB, read 45.86 -> 31.65 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 742 -> 671 MB; with hot keys, at 1 GB of input CPU 2617 -> 2138 s, shuffle 9.79 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 5.25 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 472 -> 369 MB.

@@ -190,16 +190,14 @@ def run_daily_job(spark: SparkSession, changes: DataFrame, residence_lines: Data
                   files_per_day: int = DAILY_FILES, days: Sequence[str] | None = None) -> list[str]:
     """Build and write the visits of one day, or of the given/all days of ``changes``.
 
-    ``changes`` are hourly change points with string ``day_id``; with ``day``
-    only that day's change points are read (exact string match).
+    ``changes`` are hourly change points with string ``day_id``; only those of
+    the days to write are read (exact string match).
     """
     if day:
         run_days = [parse_day(day)]
-        source = changes.where(F.col("day_id") == F.lit(run_days[0]))
     else:
         run_days = list(days) if days is not None else filed_days(changes)
-        source = changes
-    visits = daily_visits_from_changes(source, residence_lines, month_id)
+    visits = daily_visits_from_changes(changes.where(F.col("day_id").isin(run_days)), residence_lines, month_id)
     write_daily(spark, visits, run_days, root, table, mode=mode, files_per_day=files_per_day)
     return run_days
 
