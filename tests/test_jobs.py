@@ -107,6 +107,24 @@ def test_daily_overwrite_replaces_only_rerun_days(spark, scratch):
     assert sorted((r.msisdn, r.day_id) for r in rows.collect()) == [("u3", "d3"), ("u9", "d1")]
 
 
+def test_replaced_partitions_are_written_once_also_from_their_own_lines(spark, scratch, monkeypatch):
+    ddl = "line string, day_id string"
+    write = lambda rows, days, mode: text.write_partitioned_lines(
+        spark, rows, scratch, text.DAILY_PARTITIONS, [(day,) for day in days], mode=mode, files_per_partition=3)
+    stored = lambda: sorted(map(tuple, spark.read.schema("value string, day_id string").text(scratch).collect()))
+    write(spark.createDataFrame([("a", "d1"), ("b", "d2"), ("c", "d3"), ("c", "d3")], ddl), ["d1", "d2", "d3"], "error")
+    own = text.read_partitioned_lines(spark, scratch, text.DAILY_PARTITIONS).where("day_id = 'd3'")
+    monkeypatch.delattr(text, "read_partitioned_lines")  # nothing written on the way is read again
+    new = spark.createDataFrame([("x", "d1"), ("x", "d1"), ("", "d1"), (None, "d1")], ddl)
+    for _ in range(2):
+        write(new, ["d1", "d2", "d4"], "overwrite")
+        assert stored() == [("", "d1"), ("", "d1"), ("c", "d3"), ("c", "d3"), ("x", "d1"), ("x", "d1")]
+    write(own.select(F.upper("line").alias("line"), "day_id"), ["d3"], "overwrite")
+    write(new, [], "overwrite")
+    assert stored() == [("", "d1"), ("", "d1"), ("C", "d3"), ("C", "d3"), ("x", "d1"), ("x", "d1")]
+    assert {len([n for n in os.listdir(f"{scratch}/day_id={day}") if n.endswith(".txt")]) for day in ("d1", "d2", "d3", "d4")} == {3}
+
+
 @pytest.mark.parametrize("mode", ["error", "overwrite"])
 def test_chosen_days_are_built_from_their_own_change_points(spark, scratch, mode):
     row = lambda user, time, area, day: (user, time, area, "330101", None, day, "area", "08")

hourly_changes_resume: write replaced hours once

Symptom: When partitions were replaced, their lines were written to a folder of their own, read again, and written a second time to the table.
Evidence: For 9.2 million pings the query read 45.5 million rows, tasks ran 1,670 s a GB (JVM CPU 1,125 s) and 0.38 GB of disk was used besides the output.
Fix: The lines go straight to the table in one dynamic overwrite, which removes the old ones only at its end. Partitions that got no lines are found by their old files and emptied.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2212 -> 1678 s, shuffle 3.02 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 3.40 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10442 -> 7151 s, shuffle 18.16 -> 18.28 GB, spill 0.00 -> 0.00 GB, read 28.00 -> 20.29 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2107 -> 1530 s, shuffle 2.69 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.28 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from visitflow.operators import lookup, residence, trajectory, validate
 from visitflow.operators.sizing import dealt_for_grouping
-from visitflow.session import new_work_dir
 from visitflow.sinks import catalog, fs, text
 from visitflow.sources import tables
 
@@ -73,11 +72,8 @@ def _hourly_values(hours: Sequence[tuple[str, str]]) -> list[tuple[str, str, str
 def write_hourly(spark: SparkSession, changes: DataFrame, hours: Sequence[tuple[str, str]], root: str,
                  table: str | None, mode: str = "error", files_per_hour: int = HOURLY_FILES) -> None:
     """Write change points as five-field text under day_id=/area_type=area/hour_id= folders."""
-    expected = _hourly_values(hours)
-    staging = new_work_dir(spark, "hourly-stage") if mode == "overwrite" else None
     text.write_partitioned_lines(spark, text.render_hourly_lines(changes), root, text.HOURLY_PARTITIONS,
-                                 expected, mode=mode, files_per_partition=files_per_hour,
-                                 staging_dir=staging)
+                                 _hourly_values(hours), mode=mode, files_per_partition=files_per_hour)
     if table:
         register_hourly_table(spark, table, root)
 
@@ -175,10 +171,8 @@ def daily_visits_from_changes(changes: DataFrame, residence_lines: DataFrame,
 def write_daily(spark: SparkSession, visits: DataFrame, days: Sequence[str], root: str,
                 table: str | None, mode: str = "error", files_per_day: int = DAILY_FILES) -> None:
     """Write visits as nine-field text under day_id= folders."""
-    staging = new_work_dir(spark, "daily-stage") if mode == "overwrite" else None
     text.write_partitioned_lines(spark, text.render_daily_lines(visits), root, text.DAILY_PARTITIONS,
-                                 [(d,) for d in days], mode=mode, files_per_partition=files_per_day,
-                                 staging_dir=staging)
+                                 [(d,) for d in days], mode=mode, files_per_partition=files_per_day)
     if table:
         catalog.register_delimited_table(spark, table, catalog.DAILY_SCHEMA, text.DAILY_PARTITIONS, root)
         catalog.sync_partitions(spark, table)

@@ -34,6 +34,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    return {s.getPath().getName() for s in fs.listStatus(p) if s.isFile()} if fs.exists(p) else set()
+
+
 def fill_up_files(spark: SparkSession, folder: str, ending: str, count: int) -> None:
     """Create ``folder`` if missing, and empty files in it until it has ``count`` that end in ``ending``."""
     fs, p = _fs(spark, folder)
