@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from visitflow.operators import graph, sizing
-from visitflow.plans import areas, common, residence
+from visitflow.plans import areas, common, jobs, residence, storage
+from visitflow.sources import tables
 
 
 def ping_reads(df):
@@ -54,3 +55,20 @@ def test_passes_sort_by_numbers_before_text(spark, sf0001, query, passes):
 def test_rows_of_unknown_size_are_grouped_too(spark):
     rows = spark.createDataFrame(spark.sparkContext.parallelize([(1,), (1,), (2,)]), "id long")
     assert sizing.dealt_for_grouping(rows, "id").distinct().count() == 2
+
+
+def test_the_daily_job_takes_its_days_from_the_hourly_job(spark, monkeypatch):
+    # Made-up pings: one visit on the first day, no valid ping on the second.
+    ping = lambda user, county, second, cell, day: (user, county, f"{1772294400 + second}000", cell, "330000", day, "00")
+    pings = spark.createDataFrame(
+        [ping("u1", "330101", 0, "cellA", "20260301"), ping("u1", "330101", 0, "cellA", "20260301"), ping("u1", "330101", 60, "cellB", "20260301"),
+         ping(None, "330101", 0, "cellA", "20260301"), ping("u1", None, 0, "cellA", "20260302"), ping(None, "330101", 0, "cellA", "20260302")],
+        ", ".join(f"{c} string" for c in tables.PING_COLUMNS))
+    lines = spark.createDataFrame([(1, "A,Lake,330101,cellA")], "seq int, line string")
+    records = spark.createDataFrame([("202601", "u1,330101,330102")] * 2, "month_id string, line string")
+    days, run = [], jobs.run_daily_job
+    monkeypatch.setattr(jobs, "run_daily_job", lambda *inputs, **named: days.extend(run(*inputs, **named)))
+    monkeypatch.delattr(jobs, "filed_days")  # it goes through all pings
+    visits = storage.visits_from_inputs(spark, pings, lines, spark.createDataFrame([], "msisdn string"), records)
+    assert [(r.msisdn, r.area_id, r.stay_seconds, r.day_id) for r in visits.collect()] == [("u1", "A", 60, "20260301")] * 2
+    assert days == ["20260301", "20260302"]

@@ -185,9 +185,9 @@ def visits_from_inputs(spark: SparkSession, pings: DataFrame, config_lines: Data
                        residence_lines: DataFrame, month_id: str = residence.DEFAULT_RES_MONTH) -> DataFrame:
     """The hourly job for every hour, then the daily job for every day, each over stored text."""
     root = new_work_dir(spark, "hourly")
-    jobs.run_hourly_job(spark, pings, config_lines, skip, root, _table_name("hourly"))
+    hours = jobs.run_hourly_job(spark, pings, config_lines, skip, root, _table_name("hourly"))
     changes, rejected = jobs.read_hourly_table(spark, root)
     jobs.store_rejected_lines(rejected, new_work_dir(spark, "rejected-lines"))
     root = new_work_dir(spark, "daily")
-    jobs.run_daily_job(spark, changes, residence_lines, root, _table_name("daily"), month_id=month_id, days=jobs.filed_days(pings))
+    jobs.run_daily_job(spark, changes, residence_lines, root, _table_name("daily"), month_id=month_id, days=sorted({day for day, _ in hours}))
     return jobs.read_daily_table(spark, root)[0]
